@@ -143,3 +143,41 @@ def shard_counts(shards: DataFrame, members: DataFrame, batch_size: int = 128) -
         F.coalesce(F.col("n_documents"), F.lit(0)).cast("bigint").alias("n_documents"),
         F.ceil(n / F.lit(batch_size)).cast("bigint").alias("n_batches"),
     )
+
+
+#: DuckDB SQL stating :func:`duplicate_member_names`.
+DUPLICATE_MEMBER_NAMES_SQL = """
+SELECT shard, name, count(*) AS n_members, list_sort(list(member_idx)) AS member_idxs
+FROM shard_members
+GROUP BY shard, name
+HAVING count(*) > 1
+"""
+
+#: DuckDB SQL stating :func:`assign_batches` with the default batch size of 128.
+ASSIGN_BATCHES_SQL = """
+SELECT shard, member_idx, name AS key,
+       (row_number() OVER (PARTITION BY shard ORDER BY member_idx) - 1) // 128 AS batch_idx
+FROM shard_members
+WHERE kind = 'file'
+"""
+
+#: DuckDB SQL stating :func:`shard_counts` for the default shard folder and batch size.
+SHARD_COUNTS_SQL = """
+WITH listed AS (
+  SELECT regexp_extract(path, '[^/]*$') AS shard
+  FROM shard_files
+  WHERE starts_with(path, 'file:/mnt/corpus/shards/')
+    AND position('/' IN substr(path, 25)) = 0
+    AND starts_with(regexp_extract(path, '[^/]*$'), 'data')
+    AND ends_with(path, '.tar')
+),
+counts AS (
+  SELECT shard, count(*) AS n_members, count(*) FILTER (WHERE kind = 'file') AS n_documents
+  FROM shard_members GROUP BY shard
+)
+SELECT l.shard,
+       coalesce(c.n_members, 0)::BIGINT AS n_members,
+       coalesce(c.n_documents, 0)::BIGINT AS n_documents,
+       ceil(coalesce(c.n_members, 0) / 128)::BIGINT AS n_batches
+FROM listed l LEFT JOIN counts c USING (shard)
+"""

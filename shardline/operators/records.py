@@ -118,3 +118,47 @@ def corpus_vectors(records: DataFrame, model: str = DEFAULT_MODEL, width: int =
     )
     best = usable.groupBy("shard", "key").agg(F.max(F.struct("written_at", "embedding")).alias("r"))
     return best.select("shard", "key", F.col("r.embedding").alias("embedding"))
+
+
+#: DuckDB SQL stating :func:`embedding_audit`.
+EMBEDDING_AUDIT_SQL = """
+SELECT shard, model, count(*)::BIGINT AS n_records, count(DISTINCT key)::BIGINT AS n_keys,
+       count(*) FILTER (WHERE embedding IS NULL)::BIGINT AS n_null,
+       count(*) FILTER (WHERE embedding IS NOT NULL AND list_bool_or(list_transform(embedding, lambda x: isnan(x))))::BIGINT AS n_nan,
+       min(len(embedding))::INT AS min_width, max(len(embedding))::INT AS max_width,
+       avg(CASE WHEN embedding IS NOT NULL AND NOT coalesce(list_bool_or(list_transform(embedding, lambda x: isnan(x))), false)
+                THEN sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE))) END) AS mean_norm
+FROM doc_embeddings
+GROUP BY shard, model
+"""
+
+#: DuckDB SQL stating :func:`rerun_vector_drift`.
+RERUN_VECTOR_DRIFT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM doc_embeddings),
+o AS (
+  SELECT *, row_number() OVER (PARTITION BY shard, key, model ORDER BY written_at) AS up,
+            row_number() OVER (PARTITION BY shard, key, model ORDER BY written_at DESC) AS down,
+            count(*) OVER (PARTITION BY shard, key, model) AS n_versions,
+            count(DISTINCT written_at) OVER (PARTITION BY shard, key, model) AS n_times
+  FROM d
+),
+p AS (
+  SELECT a.shard, a.key, a.model, a.n_versions, a.embedding AS e1, b.embedding AS e2
+  FROM o a JOIN o b ON a.shard = b.shard AND a.key = b.key AND a.model = b.model
+  WHERE a.up = 1 AND b.down = 1 AND a.n_times >= 2
+),
+c AS (
+  SELECT *, e1 IS NOT NULL AND e2 IS NOT NULL AND len(e1) = len(e2)
+            AND NOT list_bool_or(list_transform(e1, lambda x: isnan(x)))
+            AND NOT list_bool_or(list_transform(e2, lambda x: isnan(x))) AS ok
+  FROM p
+)
+SELECT shard, key, model, n_versions::BIGINT AS n_versions,
+       CASE WHEN ok THEN list_max(list_transform(range(1, len(e1) + 1), lambda i: abs(e1[i]::DOUBLE - e2[i]::DOUBLE))) END AS max_abs_diff,
+       CASE WHEN ok AND list_sum(list_transform(e1, lambda x: x::DOUBLE * x::DOUBLE)) > 0
+                    AND list_sum(list_transform(e2, lambda x: x::DOUBLE * x::DOUBLE)) > 0
+            THEN list_sum(list_transform(range(1, len(e1) + 1), lambda i: e1[i]::DOUBLE * e2[i]::DOUBLE))
+                 / (sqrt(list_sum(list_transform(e1, lambda x: x::DOUBLE * x::DOUBLE)))
+                    * sqrt(list_sum(list_transform(e2, lambda x: x::DOUBLE * x::DOUBLE)))) END AS cosine
+FROM c
+"""

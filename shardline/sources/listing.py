@@ -118,3 +118,41 @@ def output_names(listing: DataFrame) -> DataFrame:
     parent = file_name(parent_path(path))
     inputs = listing.filter(path.endswith(".tar") & ~parent.endswith("_embeddings") & (parent_path(path) != ""))
     return inputs.select("path", output_path_for(path).alias("output_path"))
+
+
+#: DuckDB SQL stating :func:`list_shards` over a ``shard_files`` listing (default folder).
+LIST_SHARDS_SQL = """
+SELECT regexp_extract(path, '[^/]*$') AS shard, path, length
+FROM shard_files
+WHERE starts_with(path, 'file:/mnt/corpus/shards/')
+  AND position('/' IN substr(path, 25)) = 0
+  AND substr(path, 25) <> ''
+  AND starts_with(regexp_extract(path, '[^/]*$'), 'data')
+  AND ends_with(path, '.tar')
+"""
+
+#: DuckDB SQL stating :func:`pending_shards` (default folders).
+PENDING_SHARDS_SQL = """
+WITH inputs AS (""" + LIST_SHARDS_SQL + """),
+outputs AS (
+  SELECT regexp_extract(path, '[^/]*$') AS output, length AS out_length
+  FROM shard_files
+  WHERE starts_with(path, 'file:/mnt/corpus/shards_embeddings/')
+    AND position('/' IN substr(path, 36)) = 0
+)
+SELECT i.shard, i.path, i.length,
+       CASE WHEN o.out_length IS NULL THEN 'missing' ELSE 'empty' END AS state
+FROM inputs i
+LEFT JOIN outputs o ON o.output = regexp_replace(i.shard, '\\.tar$', '') || '_embeddings.tar'
+WHERE o.out_length IS NULL OR o.out_length = 0
+"""
+
+#: DuckDB SQL stating :func:`output_names`.
+OUTPUT_NAMES_SQL = """
+SELECT path,
+       regexp_replace(path, '^(.*)/([^/]*)/([^/]*)\\.tar$', '\\1/\\2_embeddings/\\3_embeddings.tar') AS output_path
+FROM shard_files
+WHERE ends_with(path, '.tar')
+  AND NOT ends_with(regexp_extract(path, '^(.*)/[^/]*$', 1), '_embeddings')
+  AND regexp_extract(path, '^(.*)/[^/]*$', 1) <> ''
+"""
