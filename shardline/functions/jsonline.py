@@ -47,10 +47,8 @@ def starts_object(text: Column) -> Column:
     return F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{"))
 
 
-def field_kind(value: Column, field: str) -> Column:
-    """Kind of ``value.field`` for an object variant (see the module constants)."""
-    v = F.try_variant_get(value, f"$.{field}", "variant")
-    t = F.schema_of_variant(v)
+def _kind_of(v: Column, t: Column) -> Column:
+    """Kind of a field variant ``v`` whose ``schema_of_variant`` is ``t``."""
     return (
         F.when(v.isNull(), F.lit(MISSING))
         .when(t == "VOID", F.lit(NULL))
@@ -65,12 +63,6 @@ def field_kind(value: Column, field: str) -> Column:
     )
 
 
-def field_string(value: Column, field: str) -> Column:
-    """``value.field`` when it is a JSON string, else null."""
-    v = F.try_variant_get(value, f"$.{field}", "variant")
-    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
-
-
 def with_json_fields(df, text_col: str, prefix: str = "j_"):
     """Add parse results for ``text_col``.
 
@@ -78,19 +70,31 @@ def with_json_fields(df, text_col: str, prefix: str = "j_"):
     ``<prefix>object`` (that value is an object), ``<prefix>text_kind``,
     ``<prefix>url_kind``, ``<prefix>text`` and ``<prefix>url`` (string values
     only). Kinds are null unless the value is an object.
+
+    The parse is computed once per row: the parsed value sits behind a
+    non-deterministic guard (always true), so the optimizer neither inlines the
+    parser into every later expression nor pushes filters on the results below
+    it, which would parse the same text many times.
     """
     text = F.col(text_col)
-    v = f"{prefix}value"
-    out = df.withColumn(v, single_value(text))
+    v, tv, uv, tt, ut = (f"{prefix}{n}" for n in ("value", "text_v", "url_v", "text_t", "url_t"))
+    parsed = df.withColumn(v, F.when(F.spark_partition_id() >= 0, single_value(text)))
     is_obj = F.col(v).isNotNull() & starts_object(text)
-    return (
-        out.withColumn(f"{prefix}valid", F.col(v).isNotNull())
-        .withColumn(f"{prefix}object", is_obj)
-        .withColumn(f"{prefix}text_kind", F.when(is_obj, field_kind(F.col(v), "text")))
-        .withColumn(f"{prefix}url_kind", F.when(is_obj, field_kind(F.col(v), "url")))
-        .withColumn(f"{prefix}text", F.when(is_obj, field_string(F.col(v), "text")))
-        .withColumn(f"{prefix}url", F.when(is_obj, field_string(F.col(v), "url")))
-        .drop(v)
+    staged = parsed.select(
+        "*",
+        is_obj.alias(f"{prefix}object"),
+        F.when(is_obj, F.try_variant_get(F.col(v), "$.text", "variant")).alias(tv),
+        F.when(is_obj, F.try_variant_get(F.col(v), "$.url", "variant")).alias(uv),
+    ).select("*", F.schema_of_variant(tv).alias(tt), F.schema_of_variant(uv).alias(ut))
+    obj = F.col(f"{prefix}object")
+    return staged.select(
+        *[c for c in df.columns],
+        F.col(v).isNotNull().alias(f"{prefix}valid"),
+        obj,
+        F.when(obj, _kind_of(F.col(tv), F.col(tt))).alias(f"{prefix}text_kind"),
+        F.when(obj, _kind_of(F.col(uv), F.col(ut))).alias(f"{prefix}url_kind"),
+        F.when(F.col(tt) == "STRING", F.try_variant_get(F.col(tv), "$", "string")).alias(f"{prefix}text"),
+        F.when(F.col(ut) == "STRING", F.try_variant_get(F.col(uv), "$", "string")).alias(f"{prefix}url"),
     )
 
 

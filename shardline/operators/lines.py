@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardline.functions import jsonline
-from shardline.session import apply_json_conf
+from shardline.session import apply_json_conf, spread
 
 LINE_KEY = ["folder", "file", "line_no"]
 
@@ -30,8 +30,7 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
     ``url`` and ``text`` are the JSON string values, unescaped and otherwise
     unchanged; null when not strings or when the line is not an object.
     """
-    apply_json_conf(lines.sparkSession)
-    parsed = jsonline.with_json_fields(lines, "line")
+    parsed = classify_lines(lines)
     return parsed.select(
         *LINE_KEY,
         jsonline.line_status().alias("status"),
@@ -43,7 +42,7 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """All input columns plus ``status`` and the parse fields (``j_*``)."""
     apply_json_conf(lines.sparkSession)
-    parsed = jsonline.with_json_fields(lines, "line")
+    parsed = jsonline.with_json_fields(spread(lines, *LINE_KEY), "line")
     return parsed.withColumn("status", jsonline.line_status())
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shardline.functions import jsonline
 from shardline.operators.ordinals import positions
-from shardline.session import apply_json_conf
+from shardline.session import apply_json_conf, spread
 
 #: Member-index range per numbering block; bounds the rows one task sorts.
 BATCH_BLOCK = 1 << 16
@@ -26,7 +26,7 @@ def classify_members(members: DataFrame) -> DataFrame:
     bad_json, not_object, no_url, bad_url, no_text, bad_text.
     """
     apply_json_conf(members.sparkSession)
-    files = members.filter(F.col("kind") == "file")
+    files = spread(members.filter(F.col("kind") == "file"), "shard", "member_idx")
     decoded = files.withColumn("payload", F.coalesce(F.col("content"), F.lit(b"")).cast("string"))
     utf8 = F.is_valid_utf8(F.col("payload"))
     decoded = decoded.withColumn("utf8_ok", utf8).withColumn(

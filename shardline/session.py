@@ -46,3 +46,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one job's tables."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df, *keys: str):
+    """Hash-partition ``df`` over the cluster's cores when it has fewer splits.
+
+    Parsing and encoding cost far more than moving a row, so an input that
+    arrives in a handful of splits (one large Parquet row group, a few
+    archives) is spread by ``keys`` before the per-row work. Inputs already
+    split at least as finely as the cluster has cores are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
