@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shardline.operators.folders import folder_shards, number_articles
 from shardline.operators.lines import malformed_lines
+from shardline.session import bounded_broadcast
 from shardline.sources.listing import list_files
 from shardline.sources.tar_io import read_tar_members, write_tar_archives
 from shardline.sources.tree import list_tree, nested_folders, read_jsonl_tree
@@ -27,9 +28,10 @@ def prepare_articles(entries: DataFrame, lines: DataFrame) -> DataFrame:
     later stages.
     """
     articles = number_articles(lines)
-    shards = folder_shards(entries, lines)
-    # One row per root folder: a listing-sized table, joined by broadcast.
-    joined = articles.join(F.broadcast(shards), "folder")
+    # One row per root folder: broadcast when the listing is small, as it is
+    # for any corpus with a sane number of top-level folders.
+    shards = bounded_broadcast(folder_shards(entries, lines))
+    joined = articles.join(shards, "folder")
     return joined.select(
         "shard", "folder", "article_id", "key",
         F.concat(F.col("line"), F.lit("\n")).alias("payload"),
@@ -85,7 +87,7 @@ def prepared_articles(spark: SparkSession, out: str, shards: DataFrame) -> DataF
     """Articles read back from written shards: ``shard, folder, article_id, key, payload``."""
     members = read_tar_members(list_shards_in(spark, out))
     files = members.filter(F.col("kind") == "file")
-    return files.join(F.broadcast(shards), "shard").select(
+    return files.join(bounded_broadcast(shards), "shard").select(
         "shard", "folder", F.col("member_idx").alias("article_id"), F.col("name").alias("key"),
         F.col("content").cast("string").alias("payload"),
     )

@@ -60,3 +60,20 @@ def spread(df, *keys: str):
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, *keys)
+
+
+#: Largest row count :func:`bounded_broadcast` ships to every executor.
+BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(df, max_rows: int = BROADCAST_ROWS):
+    """``broadcast(df)`` when it is proven small, else ``df`` for a shuffle join.
+
+    Counts the rows first (the tables passed here are listings and index
+    metadata, so the count is cheap) and broadcasts only below ``max_rows``.
+    """
+    from pyspark.sql import functions as F
+
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -20,26 +20,30 @@ LISTING_SCHEMA = "path string, length bigint, modified timestamp"
 
 
 def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """List the files directly inside ``folder`` (content is never read).
+    """List the files directly inside ``folder`` whose names match ``glob``.
 
-    Uses the ``binaryFile`` source, whose scan prunes the ``content`` column, so
-    the result is a listing only.
+    Uses the cluster's Hadoop file system (the listing Spark's own file sources
+    perform), so zero-length files are listed too; no content is read. A
+    missing folder lists nothing.
     """
-    folder = folder.rstrip("/")
-    try:
-        df = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", glob)
-            .option("recursiveFileLookup", "false")
-            .load(folder)
-        )
-        return df.select(
-            F.col("path"), F.col("length").cast("bigint"), F.col("modificationTime").alias("modified")
-        )
-    except Exception as err:  # an empty or missing folder lists nothing
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], LISTING_SCHEMA)
-        raise
+    import datetime as dt
+    import fnmatch
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") or "/")
+    fs = path.getFileSystem(conf)
+    rows = []
+    if fs.exists(path):
+        for status in fs.listStatus(path):
+            if status.isDirectory():
+                continue
+            p = status.getPath()
+            if not fnmatch.fnmatchcase(p.getName(), glob):
+                continue
+            modified = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, tz=dt.timezone.utc)
+            rows.append((p.toString(), int(status.getLen()), modified))
+    return spark.createDataFrame(rows, LISTING_SCHEMA)
 
 
 def _folder_prefix(folder: str) -> str:

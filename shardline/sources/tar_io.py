@@ -1,12 +1,18 @@
 """Reading and writing tar archives as Spark jobs.
 
-Archives do not split, so one archive is one task: the archive table is
-range-partitioned by path and every task streams its archives from storage
-with :mod:`tarfile` (stream mode, so memory holds one member at a time).
+Reading is two-phase so that one huge archive does not become one huge task.
+First every archive is indexed by one task that seeks from header to header
+(about 512 bytes read per member): name, kind, and the offset and size of each
+member's data. The index is then cut into contiguous byte ranges of at most
+``RANGE_BYTES`` and many tasks read those ranges in parallel, one ranged read
+per range. Compressed archives cannot be read at an offset; their index pass
+carries the member bytes itself.
+
 Writing groups rows by archive, sorts them within the task and streams each
 archive to a task-attempt-specific temporary name that is renamed on success;
 member headers carry fixed owners and times, so a retry or rerun writes
-identical bytes.
+identical bytes. An archive is one sequential byte stream, so each is written
+by one task.
 """
 
 from __future__ import annotations
@@ -40,51 +46,140 @@ def _kind(member: tarfile.TarInfo) -> str:
     return "other"
 
 
-def _read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cols = {k: [] for k in _MEMBERS_ARROW.names}
-    size = 0
+RANGE_BYTES = 64 << 20
+_INDEX_ARROW = pa.schema(
+    [("shard", pa.string()), ("path", pa.string()), ("member_idx", pa.int64()), ("name", pa.string()),
+     ("kind", pa.string()), ("data_offset", pa.int64()), ("size", pa.int64()), ("inline", pa.binary())]
+)
+INDEX_SCHEMA = (
+    "shard string, path string, member_idx bigint, name string, kind string, "
+    "data_offset bigint, size bigint, inline binary"
+)
+
+
+#: Leading bytes of gzip, bzip2 and xz streams (compressed archives).
+_COMPRESSED_MAGIC = (b"\x1f\x8b", b"BZh", b"\xfd7zXZ\x00")
+
+
+def _is_plain_tar(handle) -> bool:
+    head = handle.read(6)
+    handle.seek(0)
+    return not head.startswith(_COMPRESSED_MAGIC)
+
+
+def _index_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cols = {k: [] for k in _INDEX_ARROW.names}
 
     def flush():
-        nonlocal cols, size
-        out = pa.RecordBatch.from_pydict(cols, schema=_MEMBERS_ARROW)
-        cols = {k: [] for k in _MEMBERS_ARROW.names}
-        size = 0
+        nonlocal cols
+        out = pa.RecordBatch.from_pydict(cols, schema=_INDEX_ARROW)
+        cols = {k: [] for k in _INDEX_ARROW.names}
         return out
 
     for batch in batches:
         for shard, path in zip(batch.column("shard").to_pylist(), batch.column("path").to_pylist()):
             fs, p = filesystem(path)
-            with fs.open_input_stream(p) as stream:
-                with tarfile.open(fileobj=stream, mode="r|*") as tar:
+            with fs.open_input_file(p) as handle:
+                if handle.size() == 0:
+                    continue
+                plain = _is_plain_tar(handle)
+                with tarfile.open(fileobj=handle, mode="r:" if plain else "r:*") as tar:
                     for idx, member in enumerate(tar):
                         kind = _kind(member)
-                        content = None
-                        if kind == "file":
-                            handle = tar.extractfile(member)
-                            content = handle.read() if handle is not None else b""
+                        inline = None
+                        if kind == "file" and not plain:
+                            inline = tar.extractfile(member).read()
                         cols["shard"].append(shard)
+                        cols["path"].append(path)
                         cols["member_idx"].append(idx)
                         cols["name"].append(member.name)
                         cols["kind"].append(kind)
-                        cols["content"].append(content)
-                        size += len(content or b"") + len(member.name)
-                        if size >= _BATCH_BYTES or len(cols["shard"]) >= _BATCH_ROWS:
+                        cols["data_offset"].append(member.offset_data if kind == "file" else None)
+                        cols["size"].append(member.size if kind == "file" else None)
+                        cols["inline"].append(inline)
+                        if len(cols["shard"]) >= _BATCH_ROWS:
                             yield flush()
     if cols["shard"]:
         yield flush()
 
 
-def read_tar_members(shards: DataFrame) -> DataFrame:
+def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read member bytes; rows arrive grouped by (path, range) in offset order."""
+    cols = {k: [] for k in _MEMBERS_ARROW.names}
+    size_acc = 0
+    cache_key, cache_start, cache = None, 0, b""
+
+    def flush():
+        nonlocal cols, size_acc
+        out = pa.RecordBatch.from_pydict(cols, schema=_MEMBERS_ARROW)
+        cols = {k: [] for k in _MEMBERS_ARROW.names}
+        size_acc = 0
+        return out
+
+    for batch in batches:
+        d = batch.to_pydict()
+        for i in range(batch.num_rows):
+            content = None
+            if d["kind"][i] == "file":
+                if d["inline"][i] is not None:
+                    content = d["inline"][i]
+                else:
+                    key = (d["path"][i], d["range_id"][i])
+                    if key != cache_key:
+                        fs, p = filesystem(d["path"][i])
+                        with fs.open_input_file(p) as handle:
+                            handle.seek(d["range_start"][i])
+                            cache = handle.read(d["range_end"][i] - d["range_start"][i])
+                        cache_key, cache_start = key, d["range_start"][i]
+                    lo = d["data_offset"][i] - cache_start
+                    content = cache[lo:lo + d["size"][i]]
+            cols["shard"].append(d["shard"][i])
+            cols["member_idx"].append(d["member_idx"][i])
+            cols["name"].append(d["name"][i])
+            cols["kind"].append(d["kind"][i])
+            cols["content"].append(content)
+            size_acc += len(content or b"")
+            if size_acc >= _BATCH_BYTES or len(cols["shard"]) >= _BATCH_ROWS:
+                yield flush()
+    if cols["shard"]:
+        yield flush()
+
+
+def index_tar_members(shards: DataFrame) -> DataFrame:
+    """Member index of every archive in ``shards`` (``shard, path``).
+
+    One row per member: ``shard, path, member_idx, name, kind, data_offset,
+    size`` (offset and size of a file's bytes) and ``inline`` (the bytes, only
+    for compressed archives). Each archive is indexed by one task that reads
+    headers only.
+    """
+    archives = shards.select("shard", "path")
+    n = max(1, archives.sparkSession.sparkContext.defaultParallelism)
+    return archives.repartitionByRange(n, "path").mapInArrow(_index_archives, INDEX_SCHEMA)
+
+
+def read_tar_members(shards: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Members of every archive in ``shards`` (``shard, path``), in archive order.
 
     Columns ``shard, member_idx, name, kind, content``: ``member_idx`` is the
     0-based position in the archive, ``kind`` is ``file``, ``dir`` or ``link``,
     ``content`` holds a file's bytes (null otherwise) without any decoding.
+    Member bytes are read in parallel by contiguous byte ranges of at most
+    ``range_bytes`` (one range grows past that only for a single larger member).
     """
-    archives = shards.select("shard", "path")
-    n = max(1, archives.sparkSession.sparkContext.defaultParallelism)
-    spread = archives.repartitionByRange(n, "path")
-    return spread.mapInArrow(_read_archives, MEMBERS_SCHEMA)
+    index = index_tar_members(shards)
+    rid = F.floor(F.coalesce(F.col("data_offset"), F.lit(0)) / F.lit(range_bytes)).cast("bigint")
+    ranged = index.withColumn("range_id", rid)
+    bounds = ranged.filter(F.col("data_offset").isNotNull() & F.col("inline").isNull()).groupBy(
+        "path", "range_id"
+    ).agg(F.min("data_offset").alias("range_start"), F.max(F.col("data_offset") + F.col("size")).alias("range_end"))
+    planned = ranged.join(bounds, ["path", "range_id"], "left")
+    n = max(1, shards.sparkSession.sparkContext.defaultParallelism)
+    spread = planned.repartition(n, "path", "range_id").sortWithinPartitions("path", "range_id", "member_idx")
+    return spread.select(
+        "shard", "path", "member_idx", "name", "kind", "data_offset", "size", "inline",
+        "range_id", "range_start", "range_end",
+    ).mapInArrow(_read_ranges, MEMBERS_SCHEMA)
 
 
 def _header(name: str, size: int) -> tarfile.TarInfo:

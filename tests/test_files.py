@@ -80,13 +80,20 @@ def test_read_tar_members_and_listing(spark, tmp_dir):
                ("a.txt", "file", b"\xff"), ("l", "link", None), ("b.txt", "file", b"")]
     _make_tar(f"{folder}/data-1.tar", members)
     _make_tar(f"{folder}/data-2.tar", [])
+    _write(f"{folder}/data-0.tar", b"")
+    with tarfile.open(f"{folder}/data-5.tar", "w:gz") as tar:
+        info = tarfile.TarInfo("z.txt")
+        info.size = 3
+        tar.addfile(info, io.BytesIO(b"zzz"))
     _make_tar(f"{folder}/other.tar", members)
     _write(f"{folder}/data-3.tar.gz", b"gz")
     _make_tar(f"{folder}/sub/data-4.tar", members)
     shards = list_shards(list_files(spark, f"file://{folder}"), f"file://{folder}/")
-    assert sorted(r.shard for r in shards.collect()) == ["data-1.tar", "data-2.tar"]
-    got = sorted(tuple(r) for r in tar_io.read_tar_members(shards).collect())
-    assert got == [("data-1.tar", i, n, k, d) for i, (n, k, d) in enumerate(members)]
+    assert sorted(r.shard for r in shards.collect()) == ["data-0.tar", "data-1.tar", "data-2.tar", "data-5.tar"]
+    want = [("data-1.tar", i, n, k, d) for i, (n, k, d) in enumerate(members)] + [("data-5.tar", 0, "z.txt", "file", b"zzz")]
+    for range_bytes in (40, tar_io.RANGE_BYTES):
+        got = sorted(tuple(r) for r in tar_io.read_tar_members(shards, range_bytes).collect())
+        assert got == sorted(want)
 
 
 def test_write_document_shards_round_trip(spark, sf001, tmp_dir):
