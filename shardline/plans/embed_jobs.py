@@ -135,12 +135,14 @@ def write_embedding_archives(embedded: DataFrame, out_folder: str, shards: DataF
         encode_records(F.col("url"), F.col("document"), F.col("embedding")).alias("payload"),
         "member_idx",
     )
+    n_archives = None
     if shards is not None:
+        n_archives = shards.count()
         rows = rows.unionByName(shards.select(
             output_archive_name(F.col("shard")).alias("archive"), F.lit(None).cast("string").alias("member"),
             F.lit(None).cast("binary").alias("payload"), F.lit(-1).cast("bigint").alias("member_idx"),
         ))
-    write_tar_archives(rows, out_folder, ["member_idx"])
+    write_tar_archives(rows, out_folder, ["member_idx"], n_archives)
 
 
 def _embed_members(

@@ -57,7 +57,7 @@ def write_document_shards(entries: DataFrame, lines: DataFrame, out: str) -> Dat
         F.col("shard").alias("archive"), F.lit(None).cast("string").alias("member"),
         F.lit(None).cast("binary").alias("payload"), F.lit(-1).cast("bigint").alias("article_id"),
     )
-    write_tar_archives(members.unionByName(empty), out, ["article_id"])
+    write_tar_archives(members.unionByName(empty), out, ["article_id"], n_archives=shards.count())
     return shard_manifest(spark, out, shards)
 
 

@@ -263,20 +263,23 @@ def _writer_fn(folder: str):
     return write
 
 
-def write_tar_archives(rows: DataFrame, folder: str, order_cols: list[str]) -> None:
+def write_tar_archives(rows: DataFrame, folder: str, order_cols: list[str], n_archives: int | None = None) -> None:
     """Write one uncompressed tar per ``archive`` into ``folder`` (eagerly).
 
     ``rows`` has ``archive, member, payload BINARY`` plus ``order_cols`` and
     optionally ``kind`` (``file``, ``dir`` or ``link``; a link's target is its
-    payload); a row
-    with a null member only makes sure its archive exists, so empty archives are
-    written too. An existing archive of the same name is replaced. Callers read
-    the archives back with :func:`read_tar_members` to report what was written.
+    payload); a row with a null member only makes sure its archive exists, so
+    empty archives are written too. An existing archive of the same name is
+    replaced. Rows are hash-partitioned by archive over ``n_archives``
+    partitions (counted when not given) and sorted inside each task, so the
+    input is computed once. Callers read the archives back with
+    :func:`read_tar_members` to report what was written.
     """
     if "kind" not in rows.columns:
         rows = rows.withColumn("kind", F.lit("file"))
-    n_archives = max(1, rows.select("archive").distinct().count())
-    spread = rows.repartitionByRange(n_archives, "archive").sortWithinPartitions("archive", *order_cols)
+    if n_archives is None:
+        n_archives = rows.select("archive").distinct().count()
+    spread = rows.repartition(max(1, n_archives), "archive").sortWithinPartitions("archive", *order_cols)
     manifest = spread.select("archive", "member", "payload", "kind").mapInArrow(
         _writer_fn(folder), "archive string, n_members bigint, payload_bytes bigint"
     )
