@@ -42,7 +42,8 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """All input columns plus ``status`` and the parse fields (``j_*``)."""
     apply_json_conf(lines.sparkSession)
-    parsed = jsonline.with_json_fields(spread(lines, *LINE_KEY), "line")
+    # Spread by file: the per-file numbering window reuses this partitioning.
+    parsed = jsonline.with_json_fields(spread(lines, "folder", "file"), "line")
     return parsed.withColumn("status", jsonline.line_status())
 
 
