@@ -147,3 +147,15 @@ def stale_shards(entries: DataFrame, lines: DataFrame, cutoff: dt.datetime = DEF
     return folder_shards(entries, lines).join(per_folder, "folder", "inner").select(
         "folder", "shard", "n_changed_files", "last_modified"
     )
+
+
+def nested_folders(entries: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Folders nested inside root folders, which preparation reports and never reads.
+
+    One row per nested folder path: ``folder`` (its root folder), ``path`` and
+    ``shard`` (the root folder's shard, whose articles it will not contribute to).
+    """
+    nested = entries.filter((F.col("kind") == "dir") & (F.instr("path", "/") > 0)).select(
+        F.substring_index("path", "/", 1).alias("folder"), "path"
+    )
+    return nested.join(folder_shards(entries, lines), "folder", "left").select("folder", "path", "shard")

@@ -85,6 +85,10 @@ def stale_shards(spark, tables_dir):
     return folders.stale_shards(load(spark, tables_dir, "corpus_entries"), load(spark, tables_dir, "article_lines"))
 
 
+def nested_folders(spark, tables_dir):
+    return folders.nested_folders(load(spark, tables_dir, "corpus_entries"), load(spark, tables_dir, "article_lines"))
+
+
 def write_document_shards(spark, tables_dir):
     return prepare.write_document_shards(
         load(spark, tables_dir, "corpus_entries"), load(spark, tables_dir, "article_lines"),
@@ -135,6 +139,10 @@ def member_rejects(spark, tables_dir):
     return members.member_rejects(load(spark, tables_dir, "shard_members"))
 
 
+def failed_shards(spark, tables_dir):
+    return members.failed_shards(load(spark, tables_dir, "shard_members"))
+
+
 def duplicate_member_names(spark, tables_dir):
     return members.duplicate_member_names(load(spark, tables_dir, "shard_members"))
 

@@ -87,3 +87,11 @@ def test_stale_shards(spark, odd):
             d[r.file] = max(d.get(r.file, r.file_modified), r.file_modified)
     got = {r.folder: (r.n_changed_files, r.last_modified) for r in folders.stale_shards(entries, lines).collect()}
     assert got == {f: (len(v), max(v.values())) for f, v in changed.items()}
+
+
+def test_nested_folders(spark, sf001):
+    entries, lines = table(spark, sf001, "corpus_entries"), table(spark, sf001, "article_lines")
+    want = sorted(r.path for r in entries.collect() if r.kind == "dir" and "/" in r.path)
+    got = folders.nested_folders(entries, lines).collect()
+    assert sorted(r.path for r in got) == want
+    assert all(r.shard is not None for r in got)

@@ -132,3 +132,13 @@ def test_tfidf_search_ranks(spark, sf001):
         ranked = sorted(((-v, s, i) for (s, i), v in scores.items() if v > 0))[:k]
         mine = sorted(got.get(q.query_id, []))
         assert [(s, i) for _, s, i, _ in mine] == [(s, i) for _, s, i in ranked]
+
+
+def test_failed_shards_first_bad_member(spark, odd):
+    rows = _member_rows(spark, odd)
+    first = {}
+    for r in sorted(rows, key=lambda r: (r.shard, r.member_idx)):
+        if r.kind == "file" and member_reason(r.content) and r.shard not in first:
+            first[r.shard] = (r.member_idx, r.name, member_reason(r.content))
+    got = {r.shard: (r.member_idx, r.name, r.reason) for r in M.failed_shards(table(spark, odd, "shard_members")).collect()}
+    assert got == first
