@@ -23,7 +23,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardline.functions.naming import local_output_folder, local_output_name, output_archive_name
+from shardline.functions.naming import (
+    OUTPUT_SUFFIX,
+    local_output_folder,
+    local_output_name,
+    output_archive_name,
+    tar_stem,
+)
 from shardline.operators.embed import DEFAULT_BATCH_SIZE, embed_text
 from shardline.operators.encoders import MPNET, check_encoder
 from shardline.operators.members import decode_documents, shard_counts
@@ -62,7 +68,9 @@ def _encode_records(url: pd.Series, doc: pd.Series, emb: pd.Series) -> pd.Series
             torch.save({"url": u, "document": d, "embedding": vec}, buf)
         else:
             np.savez(buf, url=np.array(u if u is not None else "", dtype=object),
-                     url_is_null=np.array(u is None), document=np.array(d, dtype=object),
+                     url_is_null=np.array(u is None),
+                     document=np.array(d if d is not None else "", dtype=object),
+                     document_is_null=np.array(d is None),
                      embedding=vec if vec is not None else np.zeros(0, np.float32),
                      embedding_is_null=np.array(vec is None))
         out.append(buf.getvalue())
@@ -81,7 +89,7 @@ def decode_record(payload: bytes) -> dict:
         z = np.load(buf, allow_pickle=True)
         return {
             "url": None if bool(z["url_is_null"]) else str(z["url"]),
-            "document": str(z["document"]),
+            "document": None if bool(z["document_is_null"]) else str(z["document"]),
             "embedding": None if bool(z["embedding_is_null"]) else z["embedding"].astype(np.float32),
         }
     import torch
@@ -306,7 +314,7 @@ def write_embeddings(records: DataFrame, out: str, model: str = MPNET) -> DataFr
     spark = records.sparkSession
     current = latest_records(records.filter(F.col("model") == model))
     rows = current.select(
-        F.regexp_replace(F.col("shard"), r"\.tar$", "_embeddings").alias("output"),
+        F.concat(tar_stem(F.col("shard")), F.lit(OUTPUT_SUFFIX)).alias("output"),
         "key", "url", "document", "embedding",
     )
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

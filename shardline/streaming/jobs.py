@@ -20,6 +20,11 @@ TIMINGS_SCHEMA = (
 REQUESTS_SCHEMA = "query_id bigint, text string, embedding array<float>, k int, asked_at timestamp"
 
 
+def utc_day(ts: F.Column) -> F.Column:
+    """Start of the UTC day of ``ts``, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_timestamp(ts) / 86400) * 86400)
+
+
 def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
@@ -97,7 +102,7 @@ def line_status_stream(
     def batch(df: DataFrame, batch_id: int) -> None:
         partial = (
             classify_lines(df)
-            .groupBy(F.date_trunc("day", "file_modified").alias("day"), "status", "folder", "file")
+            .groupBy(utc_day(F.col("file_modified")).alias("day"), "status", "folder", "file")
             .agg(F.count(F.lit(1)).alias("n"))
         )
         _write_batch(partial, counts, batch_id)

@@ -87,3 +87,22 @@ def test_rejects_written_and_counts(spark, sf001, tmp_dir):
     assert sum(counts.values()) == lines.count()
     kept = L.drop_empty_text(lines)
     assert kept.count() == sum(1 for r in lines.collect() if line_status(r.line) == "ok")
+
+
+def test_kept_without_url(spark, odd):
+    import json
+
+    lines = table(spark, odd, "article_lines")
+    want = {}
+    for r in lines.collect():
+        if line_status(r.line) != "ok":
+            continue
+        v = json.loads(r.line)
+        if "url" not in v:
+            want[(r.folder, r.file, r.line_no)] = "no_url"
+        elif v["url"] is not None and not isinstance(v["url"], str):
+            want[(r.folder, r.file, r.line_no)] = "bad_url"
+        elif not isinstance(v["text"], str):
+            want[(r.folder, r.file, r.line_no)] = "bad_text"
+    got = {(r.folder, r.file, r.line_no): r.problem for r in L.kept_without_url(lines).collect()}
+    assert got == want

@@ -46,7 +46,7 @@ def test_ingest_and_status_counts_with_restart(spark, sf001, tmp_dir):
     assert got.count() == ok.count()
     assert got.select("folder", "file", "line_no").distinct().count() == got.count()
     view = {(r.day, r.status): (r.n_lines, r.n_files) for r in S.line_status_view(spark, counts).collect()}
-    batch = (L.classify_lines(lines).groupBy(F.date_trunc("day", "file_modified").alias("day"), "status")
+    batch = (L.classify_lines(lines).groupBy(S.utc_day(F.col("file_modified")).alias("day"), "status")
              .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("folder", "file").alias("f")).collect())
     assert view == {(r.day, r.status): (r.n, r.f) for r in batch}
 
