@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shardline.functions.terms import terms
 from shardline.operators.members import classify_members
+from shardline.session import bounded_broadcast
 
 DOC_KEY = ["shard", "member_idx"]
 
@@ -95,7 +96,14 @@ def tfidf_search(docs: DataFrame, requests: DataFrame, default_k: int = 10) -> D
         reqs.select("query_id", F.explode(terms(F.col("text"))).alias("term"))
         .groupBy("query_id", "term").agg(F.count(F.lit(1)).alias("qtf"))
     )
-    weights = compute_tfidf(docs).select(*DOC_KEY, "term", "tfidf")
+    # Only the requests' terms matter, and a term's df needs only its own rows:
+    # cut the (document, term) table to those terms before the df window.
+    wanted = bounded_broadcast(q_terms.select("term").distinct())
+    n_docs = docs.count()
+    counts = term_counts(docs).join(wanted, "term", "left_semi")
+    weights = counts.withColumn("df", F.count(F.lit(1)).over(Window.partitionBy("term"))).select(
+        *DOC_KEY, "term", (F.col("tf") * idf(n_docs, F.col("df"))).alias("tfidf")
+    )
     scored = (
         q_terms.join(weights, "term")
         .groupBy("query_id", *DOC_KEY)

@@ -21,17 +21,19 @@ from shardline.sources.tar_io import read_tar_members, write_tar_archives
 from shardline.sources.tree import list_tree, nested_folders, read_jsonl_tree
 
 
-def prepare_articles(entries: DataFrame, lines: DataFrame) -> DataFrame:
+def prepare_articles(entries: DataFrame, lines: DataFrame, shards: DataFrame | None = None) -> DataFrame:
     """Kept articles with their shard: ``shard, folder, article_id, key, payload``.
 
     Also carries ``file``, ``line_no`` and the parsed ``url``/``text`` for
-    later stages.
+    later stages. ``shards`` (``folder, shard``) defaults to the folders of the
+    listing and the lines.
     """
     articles = number_articles(lines)
+    if shards is None:
+        shards = folder_shards(entries, lines)
     # One row per root folder: broadcast when the listing is small, as it is
     # for any corpus with a sane number of top-level folders.
-    shards = bounded_broadcast(folder_shards(entries, lines))
-    joined = articles.join(shards, "folder")
+    joined = articles.join(bounded_broadcast(shards), "folder")
     return joined.select(
         "shard", "folder", "article_id", "key",
         F.concat(F.col("line"), F.lit("\n")).alias("payload"),
@@ -40,15 +42,18 @@ def prepare_articles(entries: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def write_document_shards(entries: DataFrame, lines: DataFrame, out: str) -> DataFrame:
+def write_document_shards(
+    entries: DataFrame, lines: DataFrame, out: str, shards: DataFrame | None = None
+) -> DataFrame:
     """Write one tar per root folder into ``out``; return what was written.
 
     Returns, read back from the archives, ``shard, folder, n_members,
     payload_bytes``. Rewriting gives byte-identical archives.
     """
     spark = lines.sparkSession
-    articles = prepare_articles(entries, lines)
-    shards = folder_shards(entries, lines)
+    if shards is None:
+        shards = folder_shards(entries, lines)
+    articles = prepare_articles(entries, lines, shards)
     members = articles.select(
         F.col("shard").alias("archive"), F.col("key").alias("member"),
         F.encode(F.col("payload"), "UTF-8").alias("payload"), "article_id",
@@ -114,10 +119,11 @@ def prepare_corpus(
         malformed_lines(lines, reject_path)
     if nested_path is not None:
         nested_folders(entries).write.mode("overwrite").parquet(nested_path)
-    shards = folder_shards(entries, lines)
-    write_document_shards(entries, lines, out)
-    result = prepared_articles(spark, out, shards)
-    return result
+    # The listing names every folder, empty ones included: no need to scan the
+    # lines for folder names.
+    shards = folder_shards(entries)
+    write_document_shards(entries, lines, out, shards)
+    return prepared_articles(spark, out, shards)
 
 
 def prepare_documents_table(
