@@ -84,3 +84,79 @@ def token_counts(df: DataFrame, text_col: str, model_name: str = MPNET, out_col:
     """Add ``out_col``: the number of tokens the encoder's tokenizer gives the text."""
     check_encoder(model_name)
     return df.withColumn(out_col, _count_udf(model_name)(F.col(text_col)))
+
+
+def _batch_fn(model_name: str, half: bool, text_col: str, out_col: str):
+    import time
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        enc = get_encoder(model_name, half)
+        pdf = pdf.sort_values("member_idx", kind="stable").reset_index(drop=True)
+        texts = pdf[text_col]
+        present = np.flatnonzero(texts.notna().to_numpy())
+        out = np.empty(len(pdf), dtype=object)
+        start = time.perf_counter()
+        if len(present):
+            vecs = enc.encode([texts.iat[i] for i in present])
+            for j, i in enumerate(present):
+                out[i] = vecs[j]
+        seconds = time.perf_counter() - start
+        pdf[out_col] = out
+        pdf["batch_seconds"] = seconds
+        pdf["logged_at"] = pd.Timestamp.now(tz="UTC")
+        return pdf
+
+    return run
+
+
+def embed_in_batches(
+    docs: DataFrame,
+    text_col: str = "document",
+    model_name: str = MPNET,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    half: bool = False,
+    out_col: str = "embedding",
+) -> DataFrame:
+    """Embed ``docs`` (``shard, member_idx, ...``) in the stage's own batches.
+
+    Documents of a shard are cut into consecutive batches of ``batch_size`` in
+    member order (positions from block prefix sums, so a huge shard is numbered
+    by many tasks); every batch is one group, one encoder call, timed. Adds
+    ``out_col``, ``batch_idx``, ``batch_seconds`` (encoder time of the batch)
+    and ``logged_at``. Groups hold at most ``batch_size`` rows, so batches of
+    one shard spread over the whole cluster.
+    """
+    from shardline.operators.ordinals import positions
+    from shardline.operators.members import BATCH_BLOCK
+
+    check_encoder(model_name)
+    if batch_size <= 0:
+        raise ValueError("batch_size must be positive")
+    blocked = docs.withColumn("_block", F.floor(F.col("member_idx") / BATCH_BLOCK))
+    numbered = positions(blocked, ["shard"], ["_block"], [F.col("_block").asc()],
+                         [F.col("member_idx").asc()], "_position")
+    batched = numbered.withColumn("batch_idx", F.floor(F.col("_position") / batch_size).cast("bigint")).drop(
+        "_block", "_position"
+    )
+    fields = [f for f in batched.schema.fields]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    schema += f", `{out_col}` array<float>, batch_seconds double, logged_at timestamp"
+    return batched.groupBy("shard", "batch_idx").applyInPandas(
+        _batch_fn(model_name, half, text_col, out_col), schema
+    )
+
+
+def batch_timings(embedded: DataFrame, run_id: str, batch_size: int) -> DataFrame:
+    """Run log of :func:`embed_in_batches`: one row per shard batch.
+
+    Columns ``run_id, shard, batch_size, batch_idx, n_rows, seconds, logged_at``,
+    the layout the throughput reports read.
+    """
+    return embedded.groupBy("shard", "batch_idx").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.first("batch_seconds").alias("seconds"),
+        F.first("logged_at").alias("logged_at"),
+    ).select(
+        F.lit(run_id).alias("run_id"), "shard", F.lit(batch_size).cast("int").alias("batch_size"),
+        "batch_idx", "n_rows", "seconds", "logged_at",
+    )

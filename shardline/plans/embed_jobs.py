@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import io
 import logging
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,7 @@ from shardline.functions.naming import (
     output_archive_name,
     tar_stem,
 )
-from shardline.operators.embed import DEFAULT_BATCH_SIZE, embed_text
+from shardline.operators.embed import DEFAULT_BATCH_SIZE, batch_timings, embed_in_batches
 from shardline.operators.encoders import MPNET, check_encoder
 from shardline.operators.members import decode_documents, shard_counts
 from shardline.session import work_dir
@@ -162,7 +163,15 @@ def _embed_members(
     half: bool,
     report_path: str | None,
     fail_fast: bool = False,
+    metrics_path: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
+    """Read, decode, embed and write the given shards; returns the embedded rows.
+
+    Per-batch encoder timings are appended to ``metrics_path`` (a run log in
+    the layout of the throughput reports) when given, else kept in the work
+    folder.
+    """
     members = read_tar_members(shards)
     work = work_dir(spark, "embed")
     # Materialise the members once: decoding, reporting and counts reuse them.
@@ -182,15 +191,15 @@ def _embed_members(
         )
     for row in failed.collect():
         log.warning("shard %s failed at member %s (%s)", row["shard"], row["name"], row["reason"])
-    n = max(1, spark.sparkContext.defaultParallelism * 2)
-    # Spread documents evenly: one large shard must not embed in one task.
-    spread = docs.repartition(n, "shard", "member_idx")
-    embedded = embed_text(spread, "document", model_name, batch_size, half)
+    # Batches are the encoder's unit of work and the shuffle's grouping key, so
+    # one large shard spreads over the cluster batch by batch.
+    embedded = embed_in_batches(docs, "document", model_name, batch_size, half)
     embedded_path = f"{work}/embedded"
-    embedded.select("shard", "member_idx", "key", "url", "document", "embedding").write.mode(
-        "overwrite"
-    ).parquet(embedded_path)
-    stored = spark.read.parquet(embedded_path)
+    embedded.write.mode("overwrite").parquet(embedded_path)
+    raw = spark.read.parquet(embedded_path)
+    timings = batch_timings(raw, run_id or os.path.basename(work), batch_size)
+    timings.write.mode("append" if metrics_path else "overwrite").parquet(metrics_path or f"{work}/batch_timings")
+    stored = raw.select("shard", "member_idx", "key", "url", "document", "embedding")
     ok_shards = shards.select("shard").join(failed.select("shard"), "shard", "left_anti")
     write_embedding_archives(stored, out_folder, ok_shards)
     return stored
@@ -218,17 +227,20 @@ def embed_corpus(
     half: bool = False,
     report_path: str | None = None,
     out_folder: str | None = None,
+    metrics_path: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Embed every ``data*.tar`` shard directly in ``folder``.
 
     Returns ``shard, member_idx, key, url, document, embedding`` for every
     document of every successful shard. The encoder name is checked before
-    anything is read.
+    anything is read. Batch timings go to ``metrics_path`` under ``run_id``.
     """
     check_encoder(model_name)
     out_folder = out_folder or local_output_folder(folder)
     shards = list_shards(list_files(spark, folder, "data*.tar"), folder.rstrip("/") + "/")
-    return _embed_members(spark, shards, out_folder, model_name, batch_size, half, report_path)
+    return _embed_members(spark, shards, out_folder, model_name, batch_size, half, report_path,
+                          metrics_path=metrics_path, run_id=run_id)
 
 
 def embed_single_shard(
