@@ -26,7 +26,7 @@ HASH64 = "hash-64"
 ENCODERS = (MPNET, HASH64)
 
 _TOKEN = re.compile(r"[^\W_]+")
-_CACHE: dict[tuple[str, bool], object] = {}
+_CACHE: dict[tuple, object] = {}
 
 
 def check_encoder(name: str) -> None:
@@ -87,13 +87,9 @@ class SentenceEncoder:
         model = SentenceTransformer(
             name, local_files_only=True, tokenizer_kwargs={"clean_up_tokenization_spaces": False}
         )
-        try:
-            import torch
-
-            if torch.cuda.is_available():
-                model = model.cuda()
-        except ImportError:
-            pass
+        device = _task_gpu()
+        if device is not None:
+            model = model.to(device)
         model.eval()
         if half:
             model = model.half()
@@ -110,10 +106,28 @@ class SentenceEncoder:
         return np.asarray(vecs, dtype=np.float32)
 
 
+def _task_gpu() -> str | None:
+    """The CUDA device Spark assigned to this task, if any (``spark.task.resource.gpu.amount``)."""
+    try:
+        import torch
+    except ImportError:
+        return None
+    if not torch.cuda.is_available():
+        return None
+    from pyspark import TaskContext
+
+    ctx = TaskContext.get()
+    gpus = ctx.resources().get("gpu") if ctx is not None else None
+    if gpus is not None and gpus.addresses:
+        return f"cuda:{gpus.addresses[0]}"
+    return "cuda"
+
+
 def get_encoder(name: str, half: bool = False):
     """The cached encoder of this Python worker."""
     check_encoder(name)
-    key = (name, half)
+    # A reused Python worker can serve tasks on different GPUs: one model per device.
+    key = (name, half, None if name == HASH64 else _task_gpu())
     enc = _CACHE.get(key)
     if enc is None:
         enc = HashEncoder(half) if name == HASH64 else SentenceEncoder(name, half)
