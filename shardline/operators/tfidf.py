@@ -5,10 +5,11 @@ ones included. ``tf`` counts a term in a document, ``df`` the documents holding
 it, and the weight is ``tf * ln((N + 1) / (df + 1))``, the smoothed inverse
 document frequency that ``pyspark.ml.feature.IDF`` also uses.
 
-Document frequencies come from a window over the (document, term) table
-partitioned by term: one shuffle serves both ``tf`` rows and ``df``. A term
-occurs at most once per document there, so even the most common term holds at
-most ``N`` rows.
+Document frequencies are a partial aggregate per term (a common term collapses
+on every task before the shuffle) joined back to the (document, term) rows.
+A term found in nearly every document makes that join skewed; Spark's adaptive
+skew-join handling splits such a term's rows over many tasks, which a window
+partitioned by term could not do.
 """
 
 from __future__ import annotations
@@ -43,11 +44,16 @@ def idf(n_docs, df_col) -> F.Column:
     return F.log((F.lit(n_docs) + 1.0) / (df_col + 1.0))
 
 
+def _with_df(counts: DataFrame) -> DataFrame:
+    """Adds ``df`` (documents holding the term) to (document, term) rows."""
+    dfs = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    return counts.join(dfs, "term")
+
+
 def compute_tfidf(docs: DataFrame) -> DataFrame:
     """``shard, member_idx, term, tf, df, tfidf`` for every document and term present."""
     n_docs = docs.count()
-    counts = term_counts(docs)
-    with_df = counts.withColumn("df", F.count(F.lit(1)).over(Window.partitionBy("term")))
+    with_df = _with_df(term_counts(docs))
     return with_df.select(
         *DOC_KEY, "term", F.col("tf").cast("bigint").alias("tf"), F.col("df").cast("bigint").alias("df"),
         (F.col("tf") * idf(n_docs, F.col("df"))).alias("tfidf"),
@@ -101,7 +107,7 @@ def tfidf_search(docs: DataFrame, requests: DataFrame, default_k: int = 10) -> D
     wanted = bounded_broadcast(q_terms.select("term").distinct())
     n_docs = docs.count()
     counts = term_counts(docs).join(wanted, "term", "left_semi")
-    weights = counts.withColumn("df", F.count(F.lit(1)).over(Window.partitionBy("term"))).select(
+    weights = _with_df(counts).select(
         *DOC_KEY, "term", (F.col("tf") * idf(n_docs, F.col("df"))).alias("tfidf")
     )
     scored = (
