@@ -110,10 +110,17 @@ def tfidf_search(docs: DataFrame, requests: DataFrame, default_k: int = 10) -> D
     weights = _with_df(counts).select(
         *DOC_KEY, "term", (F.col("tf") * idf(n_docs, F.col("df"))).alias("tfidf")
     )
+    contributions = q_terms.join(weights, "term").select(
+        "query_id", *DOC_KEY, "term", (F.col("qtf") * F.col("tfidf")).alias("part")
+    )
+    # Sum a document's parts in term order, so equal scores are equal floats
+    # whatever the partitioning (ties then fall to shard and member_idx). A
+    # group holds at most the request's distinct terms.
     scored = (
-        q_terms.join(weights, "term")
-        .groupBy("query_id", *DOC_KEY)
-        .agg(F.sum(F.col("qtf") * F.col("tfidf")).alias("score"))
+        contributions.groupBy("query_id", *DOC_KEY)
+        .agg(F.array_sort(F.collect_list(F.struct("term", "part"))).alias("parts"))
+        .select("query_id", *DOC_KEY,
+                F.aggregate("parts", F.lit(0.0), lambda acc, x: acc + x["part"]).alias("score"))
         .filter(F.col("score") > 0)
     )
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "shard", "member_idx")

@@ -126,9 +126,10 @@ def test_tfidf_search_ranks(spark, sf001):
             assert q.query_id not in got
             continue
         scores = Counter()
-        for term in terms(q.text):
+        # Parts are added in term order, as the job does.
+        for term, n in sorted(Counter(terms(q.text)).items()):
             for s, i, w in per_term.get(term, []):
-                scores[(s, i)] += w
+                scores[(s, i)] += n * w
         ranked = sorted(((-v, s, i) for (s, i), v in scores.items() if v > 0))[:k]
         mine = sorted(got.get(q.query_id, []))
         assert [(s, i) for _, s, i, _ in mine] == [(s, i) for _, s, i in ranked]
