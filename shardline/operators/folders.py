@@ -159,3 +159,51 @@ def nested_folders(entries: DataFrame, lines: DataFrame | None = None) -> DataFr
         F.substring_index("path", "/", 1).alias("folder"), "path"
     )
     return nested.join(folder_shards(entries, lines), "folder", "left").select("folder", "path", "shard")
+
+
+# Natural sort key of a name in DuckDB: per run of text and digits, the text,
+# whether digits follow, and the digit run's length and digits without leading
+# zeros (numeric order for any width).
+_NATURAL_KEY_SQL = r"""list_transform(list_filter(regexp_extract_all({name}, '\D*\d*'), lambda r: r <> ''),
+      lambda r: {{'t': regexp_extract(r, '^\D*'),
+                 'has': CASE WHEN regexp_extract(r, '\d+$') = '' THEN 0 ELSE 1 END,
+                 'len': length(regexp_replace(regexp_extract(r, '\d*$'), '^0+(\d)', '\1')),
+                 'd': regexp_replace(regexp_extract(r, '\d*$'), '^0+(\d)', '\1')}})"""
+
+_RANKED_ROOTS_SQL = """
+parts AS (
+  SELECT split_part(path, '/', 1) AS entry, (contains(path, '/') OR kind = 'dir') AS is_folder FROM corpus_entries
+  UNION ALL
+  SELECT DISTINCT folder AS entry, true AS is_folder FROM article_lines
+),
+roots AS (SELECT entry, bool_or(is_folder) AS is_folder FROM parts GROUP BY entry),
+ranked AS (
+  SELECT entry, is_folder,
+         row_number() OVER (ORDER BY """ + _NATURAL_KEY_SQL.format(name="entry") + """, entry) AS position,
+         count(*) OVER () AS total
+  FROM roots
+),
+shards AS (
+  SELECT entry, is_folder, position, total,
+         CASE WHEN is_folder THEN printf('data-%06d-%06d.tar', position, total) END AS shard
+  FROM ranked
+)"""
+
+#: DuckDB SQL stating :func:`rank_folders` over ``corpus_entries`` and ``article_lines``.
+RANK_FOLDERS_SQL = "WITH " + _RANKED_ROOTS_SQL + """
+SELECT entry, is_folder, position::BIGINT AS position, total::BIGINT AS total, shard FROM shards
+"""
+
+#: DuckDB SQL stating :func:`stale_shards` with the default cutoff.
+STALE_SHARDS_SQL = "WITH " + _RANKED_ROOTS_SQL + """,
+changed AS (
+  SELECT split_part(path, '/', 1) AS folder, split_part(path, '/', 2) AS file, modified AS ts
+  FROM corpus_entries
+  WHERE kind = 'file' AND len(string_split(path, '/')) = 2 AND modified > TIMESTAMPTZ '2025-03-31 00:00:00+00'
+  UNION ALL
+  SELECT folder, file, file_modified AS ts FROM article_lines WHERE file_modified > TIMESTAMPTZ '2025-03-31 00:00:00+00'
+)
+SELECT c.folder, s.shard, count(DISTINCT c.file)::BIGINT AS n_changed_files, max(c.ts) AS last_modified
+FROM changed c JOIN shards s ON s.entry = c.folder AND s.is_folder
+GROUP BY c.folder, s.shard
+"""
