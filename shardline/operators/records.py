@@ -162,3 +162,28 @@ SELECT shard, key, model, n_versions::BIGINT AS n_versions,
                     * sqrt(list_sum(list_transform(e2, lambda x: x::DOUBLE * x::DOUBLE)))) END AS cosine
 FROM c
 """
+
+_LATEST_SQL = """
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY shard, key ORDER BY written_at DESC) AS rn
+    FROM (SELECT DISTINCT * FROM doc_embeddings {where})
+  ) WHERE rn = 1
+)"""
+
+#: DuckDB SQL stating :func:`latest_records` (and the table :func:`upsert_latest` keeps).
+LATEST_EMBEDDINGS_SQL = "WITH " + _LATEST_SQL.format(where="") + """
+SELECT shard, key, url, document, embedding, model, written_at FROM latest
+"""
+
+#: DuckDB SQL stating the rows the Parquet embedding export writes for the default model.
+WRITE_EMBEDDINGS_SQL = "WITH " + _LATEST_SQL.format(where="WHERE model = 'multi-qa-mpnet-base-dot-v1'") + """
+SELECT regexp_replace(shard, '\\.tar$', '') || '_embeddings' AS output, key, url, document, embedding FROM latest
+"""
+
+#: DuckDB SQL stating the archives the tar embedding export writes for the default model.
+WRITE_EMBEDDINGS_TAR_SQL = "WITH " + _LATEST_SQL.format(where="WHERE model = 'multi-qa-mpnet-base-dot-v1'") + """
+SELECT regexp_replace(shard, '\\.tar$', '') || '_embeddings.tar' AS output,
+       count(*)::BIGINT AS n_members, count(*) FILTER (WHERE embedding IS NULL)::BIGINT AS n_null_embeddings
+FROM latest GROUP BY 1
+"""
