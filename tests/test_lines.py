@@ -106,3 +106,36 @@ def test_kept_without_url(spark, odd):
             want[(r.folder, r.file, r.line_no)] = "bad_text"
     got = {(r.folder, r.file, r.line_no): r.problem for r in L.kept_without_url(lines).collect()}
     assert got == want
+
+
+def test_text_length_quantiles_within_rank_error(spark, sf001):
+    import math
+
+    lines = table(spark, sf001, "article_lines")
+    lengths = {}
+    for r in lines.collect():
+        text = string_field(r.line, "text")
+        if line_status(r.line) == "ok" and text is not None:
+            lengths.setdefault(r.folder, []).append(len(text))
+    got = {r.folder: r for r in L.text_length_quantiles(lines).collect()}
+    assert set(got) == set(lengths)
+    for folder, values in lengths.items():
+        values.sort()
+        n = len(values)
+        r = got[folder]
+        assert (r.n_texts, r.max_chars) == (n, values[-1])
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_line_status_counts_brute_force(spark, odd):
+    lines = table(spark, odd, "article_lines")
+    want = {}
+    for r in lines.collect():
+        key = (r.folder, line_status(r.line))
+        n, files = want.get(key, (0, set()))
+        want[key] = (n + 1, files | {r.file})
+    got = {(r.folder, r.status): (r.n_lines, r.n_files) for r in L.line_status_counts(lines).collect()}
+    assert got == {k: (n, len(f)) for k, (n, f) in want.items()}
