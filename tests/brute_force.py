@@ -10,7 +10,7 @@ import math
 import re
 from collections import Counter, defaultdict
 
-from tests.reference_json import line_status
+from tests.python_json import line_status
 
 _RUN = re.compile(r"(\D*)(\d*)")
 _TERM = re.compile(r"[^\W_]+")

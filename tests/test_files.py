@@ -13,7 +13,7 @@ from shardline.plans import prepare
 from shardline.sources import tar_io, tree
 from shardline.sources.listing import list_files, list_shards
 from tests.conftest import table
-from tests.reference_impl import numbered_articles, ranked_roots
+from tests.brute_force import numbered_articles, ranked_roots
 
 
 def _write(path, data: bytes):

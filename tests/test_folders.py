@@ -8,8 +8,8 @@ import pytest
 
 from shardline.operators import folders
 from tests.conftest import table
-from tests.reference_impl import natural_key, numbered_articles, ranked_roots
-from tests.reference_json import line_status
+from tests.brute_force import natural_key, numbered_articles, ranked_roots
+from tests.python_json import line_status
 
 
 def test_natural_order_examples(spark):

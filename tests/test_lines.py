@@ -6,7 +6,7 @@ import pytest
 
 from shardline.operators import lines as L
 from tests.conftest import table
-from tests.reference_json import line_status, string_field
+from tests.python_json import line_status, string_field
 
 # Made-up lines covering every status, for the unit cases below.
 CASES = [

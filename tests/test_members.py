@@ -10,8 +10,8 @@ import pytest
 from shardline.operators import members as M
 from shardline.operators import tfidf as T
 from tests.conftest import table
-from tests.reference_impl import terms, tfidf
-from tests.reference_json import member_reason
+from tests.brute_force import terms, tfidf
+from tests.python_json import member_reason
 
 
 def _member_rows(spark, sf):

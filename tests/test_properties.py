@@ -14,7 +14,7 @@ from shardline.operators import members as M
 from shardline.operators.embed import embed_text
 from shardline.operators.encoders import HASH64
 from shardline.sources import tar_io
-from tests.reference_json import line_status
+from tests.python_json import line_status
 
 # Made-up JSON-ish fragments: valid objects, broken text and non-objects.
 _values = st.one_of(st.none(), st.booleans(), st.integers(-3, 3), st.text(max_size=8),
