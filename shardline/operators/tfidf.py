@@ -110,22 +110,22 @@ def tfidf_search(docs: DataFrame, requests: DataFrame, default_k: int = 10) -> D
     weights = _with_df(counts).select(
         *DOC_KEY, "term", (F.col("tf") * idf(n_docs, F.col("df"))).alias("tfidf")
     )
-    contributions = q_terms.join(weights, "term").select(
-        "query_id", *DOC_KEY, "term", (F.col("qtf") * F.col("tfidf")).alias("part")
-    )
-    # Sum a document's parts in term order, so equal scores are equal floats
-    # whatever the partitioning (ties then fall to shard and member_idx). A
-    # group holds at most the request's distinct terms.
+    # Parts are summed as decimals: exact and independent of order, so equal
+    # scores stay equal whatever the partitioning (ties then fall to shard and
+    # member_idx), and the sum remains a partial aggregate.
+    part = (F.col("qtf") * F.col("tfidf")).cast("decimal(38,18)")
     scored = (
-        contributions.groupBy("query_id", *DOC_KEY)
-        .agg(F.array_sort(F.collect_list(F.struct("term", "part"))).alias("parts"))
-        .select("query_id", *DOC_KEY,
-                F.aggregate("parts", F.lit(0.0), lambda acc, x: acc + x["part"]).alias("score"))
+        q_terms.join(weights, "term")
+        .groupBy("query_id", *DOC_KEY)
+        .agg(F.sum(part).cast("double").alias("score"))
         .filter(F.col("score") > 0)
     )
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "shard", "member_idx")
     ranked = scored.join(reqs.select("query_id", "k"), "query_id").withColumn("rank", F.row_number().over(w))
-    return ranked.filter(F.col("rank") <= F.col("k")).select(
+    # A literal bound (the largest k) lets Spark keep the top candidates per task
+    # before the shuffle; each request's own k applies after.
+    max_k = int(reqs.agg(F.max("k")).first()[0] or 0)
+    return ranked.filter(F.col("rank") <= F.lit(max_k)).filter(F.col("rank") <= F.col("k")).select(
         "query_id", F.col("rank").cast("int").alias("rank"), *DOC_KEY, "score"
     )
 

@@ -125,11 +125,12 @@ def test_tfidf_search_ranks(spark, sf001):
         if q.text is None or k <= 0:
             assert q.query_id not in got
             continue
-        scores = Counter()
-        # Parts are added in term order, as the job does.
-        for term, n in sorted(Counter(terms(q.text)).items()):
+        parts = {}
+        for term, n in Counter(terms(q.text)).items():
             for s, i, w in per_term.get(term, []):
-                scores[(s, i)] += n * w
+                parts.setdefault((s, i), []).append(n * w)
+        # Exactly rounded sums, as the job's decimal sums are order-independent.
+        scores = {k: math.fsum(v) for k, v in parts.items()}
         ranked = sorted(((-v, s, i) for (s, i), v in scores.items() if v > 0))[:k]
         mine = sorted(got.get(q.query_id, []))
         assert [(s, i) for _, s, i, _ in mine] == [(s, i) for _, s, i in ranked]
