@@ -37,3 +37,8 @@ def natural_key(name: Column) -> Column:
 def natural_order(name: Column) -> list[Column]:
     """Ordering expressions: natural key, then the raw name."""
     return [natural_key(name).asc(), name.asc()]
+
+
+def natural_sort(df, col: str):
+    """``df`` ordered naturally by ``col`` (``A2`` before ``A10``), ties by the raw name."""
+    return df.orderBy(*natural_order(F.col(col)))

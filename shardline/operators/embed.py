@@ -61,6 +61,17 @@ def embed_text(
     return df.withColumn(out_col, _embed_udf(model_name, batch_size, half)(F.col(text_col)))
 
 
+def embed_text_half(
+    df: DataFrame,
+    text_col: str,
+    model_name: str = MPNET,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    out_col: str = "embedding",
+) -> DataFrame:
+    """:func:`embed_text` with the encoder in half precision, widened to float32."""
+    return embed_text(df, text_col, model_name, batch_size, half=True, out_col=out_col)
+
+
 def _count_udf(model_name: str):
     @F.pandas_udf("bigint")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -95,3 +95,10 @@ def test_nested_folders(spark, sf001):
     got = folders.nested_folders(entries, lines).collect()
     assert sorted(r.path for r in got) == want
     assert all(r.shard is not None for r in got)
+
+
+def test_natural_sort_frame(spark):
+    from shardline.functions.natural import natural_sort
+
+    df = spark.createDataFrame([("wiki_10",), ("wiki_2",), ("wiki_1",)], "file string")
+    assert [r.file for r in natural_sort(df, "file").collect()] == ["wiki_1", "wiki_2", "wiki_10"]
