@@ -125,8 +125,3 @@ def document_problem(prefix: str = "j_") -> Column:
         .when(text_kind == MISSING, F.lit("no_text"))
         .when(~text_is_string, F.lit("bad_text"))
     )
-
-
-def text_is_string(prefix: str = "j_") -> Column:
-    """True when the object's text value is a JSON string (empty included)."""
-    return F.col(f"{prefix}text").isNotNull()

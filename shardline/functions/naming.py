@@ -63,9 +63,3 @@ def output_path_for(path: Column) -> Column:
 def local_output_folder(folder: str) -> str:
     """Python form of :func:`output_folder_name` for a folder path."""
     return folder.rstrip("/") + OUTPUT_SUFFIX
-
-
-def local_output_name(shard: str) -> str:
-    """Python form of :func:`output_archive_name`."""
-    stem = shard[: -len(".tar")] if shard.endswith(".tar") else shard
-    return stem + OUTPUT_SUFFIX + ".tar"

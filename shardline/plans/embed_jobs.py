@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from shardline.functions.naming import (
     OUTPUT_SUFFIX,
     local_output_folder,
-    local_output_name,
     output_archive_name,
     tar_stem,
 )
@@ -357,9 +356,3 @@ def write_embeddings_tar(records: DataFrame, out: str, model: str = MPNET) -> Da
         F.count(F.lit(1)).alias("n_members"),
         F.count_if(F.col("embedding").isNull()).alias("n_null_embeddings"),
     )
-
-
-__all__ = [
-    "embed_corpus", "embed_shards", "embed_single_shard", "resume_embed_corpus", "prepare_and_embed",
-    "write_embeddings", "write_embeddings_tar", "read_embedding_archives", "local_output_name",
-]

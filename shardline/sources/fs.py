@@ -6,8 +6,6 @@ them; every executor opens its own files, so nothing passes through the driver.
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 
 def _normalise(uri: str) -> str:
     if uri.startswith("file:") and not uri.startswith("file://"):
@@ -24,11 +22,6 @@ def filesystem(uri: str):
     return pafs.FileSystem.from_uri(_normalise(uri))
 
 
-def decode_uri_path(path: str) -> str:
-    """Undo percent-encoding; a ``+`` stays a plus sign."""
-    return unquote(path)
-
-
 def exists(uri: str) -> bool:
     from pyarrow import fs as pafs
 
@@ -36,11 +29,6 @@ def exists(uri: str) -> bool:
     return f.get_file_info(p).type == pafs.FileType.File
 
 
-def folder_uri(uri: str) -> str:
-    """Folder URI without a trailing slash."""
-    return uri.rstrip("/")
-
-
 def spark_uri(uri: str) -> str:
     """The form Spark reports for a path: ``file:/x`` for local files."""
     if uri.startswith("file:///"):
