@@ -42,3 +42,44 @@ def test_embed_corpus_outputs_and_run_log(spark, sf001, tmp_dir):
     assert log.select("shard", "batch_idx", F.col("n_rows").alias("n")).exceptAll(want).count() == 0
     assert log.count() == want.count()
     assert timings.run_summary(log, members).filter("complete").count() == len(ok)
+
+
+def test_resume_leaves_done_outputs_and_restarts_cleanly(spark, sf001, tmp_dir):
+    folder = os.path.join(tmp_dir, "shards")
+    _stage(spark, sf001, folder)
+    out = folder + "_embeddings"
+    os.makedirs(out)
+    shards = sorted(p for p in os.listdir(folder) if p.startswith("data") and p.endswith(".tar"))
+    bad = {r.shard for r in M.failed_shards(table(spark, sf001, "shard_members")).collect()}
+    # The shard with an empty output must decode, or it would rightly stay empty.
+    empty = sorted(set(shards) - bad)[0]
+    done = sorted(set(shards) - {empty})[0]
+    done_out = os.path.join(out, done[:-4] + "_embeddings.tar")
+    # Made-up finished output: any non-empty file counts as done and must stay as it is.
+    with open(done_out, "wb") as fh:
+        fh.write(b"finished")
+    open(os.path.join(out, empty[:-4] + "_embeddings.tar"), "wb").close()
+    first = embed_jobs.resume_embed_corpus(spark, f"file://{folder}", HASH64)
+    assert {r.shard for r in first.select("shard").distinct().collect()} <= set(shards) - {done}
+    with open(done_out, "rb") as fh:
+        assert fh.read() == b"finished"
+    assert os.path.getsize(os.path.join(out, empty[:-4] + "_embeddings.tar")) > 0
+    again = embed_jobs.resume_embed_corpus(spark, f"file://{folder}", HASH64)
+    assert again.count() == 0
+
+
+def test_single_shard_failure_writes_nothing(spark, sf001, tmp_dir):
+    import pytest
+
+    folder = os.path.join(tmp_dir, "shards")
+    _stage(spark, sf001, folder)
+    bad = {r.shard for r in M.failed_shards(table(spark, sf001, "shard_members")).collect()}
+    assert bad
+    shard = sorted(bad)[0]
+    with pytest.raises(ValueError):
+        embed_jobs.embed_single_shard(spark, f"file://{folder}/{shard}", HASH64)
+    assert not os.path.exists(os.path.join(folder + "_embeddings", shard[:-4] + "_embeddings.tar"))
+    with pytest.raises(FileNotFoundError):
+        embed_jobs.embed_single_shard(spark, f"file://{folder}/missing.tar", HASH64)
+    with pytest.raises(ValueError):
+        embed_jobs.embed_single_shard(spark, f"file://{folder}/{shard}.gz", HASH64)
