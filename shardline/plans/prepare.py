@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shardline.operators.folders import folder_shards, number_articles
 from shardline.operators.lines import malformed_lines
-from shardline.session import bounded_broadcast
+from shardline.session import bounded_broadcast, materialize
 from shardline.sources.listing import list_files
 from shardline.sources.tar_io import read_tar_members, write_tar_archives
 from shardline.sources.tree import list_tree, nested_folders, read_jsonl_tree
@@ -53,6 +53,8 @@ def write_document_shards(
     spark = lines.sparkSession
     if shards is None:
         shards = folder_shards(entries, lines)
+    # One row per root folder, used four times below: compute it once.
+    shards = materialize(shards)
     articles = prepare_articles(entries, lines, shards)
     members = articles.select(
         F.col("shard").alias("archive"), F.col("key").alias("member"),

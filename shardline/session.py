@@ -77,3 +77,14 @@ def bounded_broadcast(df, max_rows: int = BROADCAST_ROWS):
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    For small tables used several times in one job (listings, shard names):
+    they are computed once, and a lost executor does not send Spark back to
+    recompute them from the source.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
