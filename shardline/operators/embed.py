@@ -77,11 +77,13 @@ def _count_udf(model_name: str):
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         enc = get_encoder(model_name)
         for texts in batches:
-            mask = texts.notna().to_numpy()
-            out = pd.Series([None] * len(texts), dtype="Int64")
-            if mask.any():
-                out[mask] = enc.count_tokens(list(texts[mask]))
-            yield out
+            values = texts.to_numpy(dtype=object)
+            present = np.flatnonzero(texts.notna().to_numpy())
+            out = [None] * len(values)
+            if len(present):
+                for i, n in zip(present, enc.count_tokens([values[i] for i in present])):
+                    out[i] = int(n)
+            yield pd.Series(out, dtype="Int64")
 
     return count
 

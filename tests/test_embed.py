@@ -50,3 +50,25 @@ def test_unknown_encoder_fails_before_work(spark):
     df = spark.createDataFrame([("x",)], "text string")
     with pytest.raises(ValueError):
         embed_text(df, "text", "no-such-model")
+
+
+def test_truncated_document_counts(spark, sf001):
+    import json
+    import re
+
+    from pyspark.sql import functions as F
+
+    from shardline.operators import tfidf
+    from shardline.operators.embed import token_counts, token_limit
+
+    docs = tfidf.text_documents(table(spark, sf001, "shard_members"))
+    counted = token_counts(docs, "text", HASH64)
+    got = {(r.shard, r.member_idx): r.n_tokens for r in counted.collect()}
+    for r in table(spark, sf001, "shard_members").filter(F.col("kind") == "file").collect():
+        try:
+            v = json.loads(r.content.decode("utf-8"))
+        except (ValueError, UnicodeDecodeError):
+            continue
+        if isinstance(v, dict) and isinstance(v.get("text"), str):
+            assert got[(r.shard, r.member_idx)] == len(re.findall(r"[^\W_]+", v["text"].lower()))
+    assert token_limit(HASH64) == 512
