@@ -78,7 +78,7 @@ def _bounded(table: pa.Table, key: str) -> tuple[pa.Table, np.ndarray]:
 
 
 def reach(n: int, linked) -> Iterator[tuple[int, np.ndarray]]:
-    """Links that connect ``n`` rows as all links together would.
+    """Links from the first row of each connected group to its other rows.
 
     ``linked(row, others)`` tells which of ``others`` the row is linked with. A
     row is only compared with rows not reached yet, so a tight group costs few
@@ -86,17 +86,24 @@ def reach(n: int, linked) -> Iterator[tuple[int, np.ndarray]]:
     """
     left = np.arange(n)
     while len(left):
-        frontier, left = [int(left[0])], left[1:]
+        first, left = int(left[0]), left[1:]
+        frontier = [first]
         while frontier and len(left):
-            row = frontier.pop()
-            hit = linked(row, left)
+            hit = linked(frontier.pop(), left)
             if hit.any():
                 found = left[hit]
-                yield row, found
+                yield first, found
                 frontier.extend(found.tolist())
                 left = left[~hit]
 
 
+def _is_settled(pairs: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour at most, which itself has none."""
+    ends = pairs.select(F.explode(F.array(F.struct("a", F.lit(1).alias("up")), F.struct(F.col("b").alias("a"), F.lit(0).alias("up")))).alias("e"))
+    nodes = ends.groupBy("e.a").agg(F.sum("e.up").alias("up"), F.min("e.up").alias("root"))
+    return nodes.where("up > 1 OR (up = 1 AND root = 0)").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges (a, b)``: the smallest node reachable.
 
@@ -106,17 +113,13 @@ def components(edges: DataFrame) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
     pairs = pairs.checkpoint()
-    before = None
-    while True:
-        both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    while not _is_settled(pairs):
+        both = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
+        both = both.select("e.a", "e.b")
         smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         smallest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(smallest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
         pairs = small.where("a <> b").distinct().checkpoint()
-        state = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == before:
-            break
-        before = state
     roots = pairs.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -216,7 +216,7 @@ def near_duplicates(
     deviation = (numerator / denominator * (1 - numerator / denominator) / BUCKETS) ** 0.5
     close = (
         met.join(signed.select("id", "registers"), "id")
-        .repartition("task").sortWithinPartitions("task")
+        .repartition("task").sortWithinPartitions("task", "id")
         .mapInArrow(_similar_signatures(numerator / denominator - 5 * deviation), "a long, b long")
     )
     clusters = stored(components(close).select(F.col("node").alias("id"), F.col("component").alias("cluster")), "clusters")
@@ -228,7 +228,7 @@ def near_duplicates(
     linked = (
         paired_blocks(sets, "cluster", "id", F.size("shingles"), BLOCK_SHINGLES)
         .select("id", "task", "shingles")
-        .repartition("task").sortWithinPartitions("task")
+        .repartition("task").sortWithinPartitions("task", "id")
         .mapInArrow(_verified_links(width, numerator, denominator), "a long, b long")
     )
     groups = components(linked).select(F.col("node").alias("rep"), "component")
