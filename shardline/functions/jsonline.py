@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 _SENTINEL_JSON = ',"\\u0000~end-of-value"]'
 _SENTINEL = "\u0000~end-of-value"
 _NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_ANY_LENGTH = str(2**31 - 1)
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "maxStringLen": _ANY_LENGTH, "maxNumLen": _ANY_LENGTH,
+}
+# Spellings of infinity that Spark's parser takes but JSON readers elsewhere do not.
+_FOREIGN_INFINITY = r"INF|\+Infinity"
+_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
 # Kinds of a field value inside an object.
 MISSING, NULL, STRING, FALSE, TRUE, ZERO, NUMBER, EMPTY, CONTAINER = (
@@ -39,7 +45,11 @@ def single_value(text: Column) -> Column:
     whole = (F.size(arr) == 2) & (
         F.try_variant_get(F.get(arr, 1), "$", "string") == F.lit(_SENTINEL)
     )
-    return F.when(whole, F.get(arr, 0))
+    # Strings may hold these words; only lines that hold them at all are looked at closely.
+    foreign = F.regexp_like(text, F.lit(_FOREIGN_INFINITY)) & F.regexp_like(
+        F.regexp_replace(text, _STRING_LITERAL, '""'), F.lit(_FOREIGN_INFINITY)
+    )
+    return F.when(whole & ~foreign, F.get(arr, 0))
 
 
 def starts_object(text: Column) -> Column:

@@ -39,20 +39,27 @@ def upsert_latest(records: DataFrame, table_path: str) -> DataFrame:
     """
     spark = records.sparkSession
     merged = records.select(*RECORD_COLS)
-    existing = _read_existing(spark, table_path)
+    existing = _read_existing(spark, table_path, merged.schema)
     if existing is not None:
         touched = merged.select("shard").distinct()
         merged = merged.unionByName(existing.join(touched, "shard", "left_semi").select(*RECORD_COLS))
     # Cut lineage so the partitions being read can be replaced.
     current = latest_records(merged).checkpoint(eager=True)
-    (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (current.repartition("shard", file_salt("key")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("shard").parquet(table_path))
-    return spark.read.parquet(table_path).select(*RECORD_COLS)
+    return spark.read.schema(current.schema).parquet(table_path).select(*RECORD_COLS)
 
 
-def _read_existing(spark: SparkSession, path: str):
+def file_salt(key: str, files: int = 8) -> F.Column:
+    """Spreads the rows of one shard over at most ``files`` tasks, and so files."""
+    return F.pmod(F.xxhash64(key), F.lit(files))
+
+
+def _read_existing(spark: SparkSession, path: str, schema):
     try:
-        return spark.read.parquet(path)
+        spark.read.parquet(path)
+        # A stated schema keeps partition values such as 007 strings.
+        return spark.read.schema(schema).parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None

@@ -67,9 +67,9 @@ def _encode_records(url: pd.Series, doc: pd.Series, emb: pd.Series) -> pd.Series
 
             torch.save({"url": u, "document": d, "embedding": vec}, buf)
         else:
-            np.savez(buf, url=np.array(u if u is not None else "", dtype=object),
+            np.savez(buf, url=_text_bytes(u),
                      url_is_null=np.array(u is None),
-                     document=np.array(d if d is not None else "", dtype=object),
+                     document=_text_bytes(d),
                      document_is_null=np.array(d is None),
                      embedding=vec if vec is not None else np.zeros(0, np.float32),
                      embedding_is_null=np.array(vec is None))
@@ -77,6 +77,11 @@ def _encode_records(url: pd.Series, doc: pd.Series, emb: pd.Series) -> pd.Series
     return pd.Series(out)
 
 
+def _text_bytes(text: str | None) -> np.ndarray:
+    """UTF-8 bytes of a text, so reading a record never unpickles anything."""
+    return np.frombuffer((text or "").encode("utf-8"), np.uint8)
+
+
 def encode_records(url, document, embedding):
     """Column of serialised embedding records (one member payload per row)."""
     return F.pandas_udf(_encode_records, "binary")(url, document, embedding)
@@ -86,10 +91,10 @@ def decode_record(payload: bytes) -> dict:
     """Read one embedding record written by :func:`write_embedding_archives`."""
     buf = io.BytesIO(payload)
     if payload[:2] == b"PK" and _npz_names(payload):
-        z = np.load(buf, allow_pickle=True)
+        z = np.load(buf, allow_pickle=False)
         return {
-            "url": None if bool(z["url_is_null"]) else str(z["url"]),
-            "document": None if bool(z["document_is_null"]) else str(z["document"]),
+            "url": None if bool(z["url_is_null"]) else z["url"].tobytes().decode("utf-8"),
+            "document": None if bool(z["document_is_null"]) else z["document"].tobytes().decode("utf-8"),
             "embedding": None if bool(z["embedding_is_null"]) else z["embedding"].astype(np.float32),
         }
     import torch
@@ -320,7 +325,7 @@ def write_embeddings(records: DataFrame, out: str, model: str = MPNET) -> DataFr
     is a partition of the table at ``out``; a rerun replaces only the shards it
     writes. Returns ``output, key, url, document, embedding`` read back.
     """
-    from shardline.operators.records import latest_records
+    from shardline.operators.records import file_salt, latest_records
 
     spark = records.sparkSession
     current = latest_records(records.filter(F.col("model") == model))
@@ -328,9 +333,9 @@ def write_embeddings(records: DataFrame, out: str, model: str = MPNET) -> DataFr
         F.concat(tar_stem(F.col("shard")), F.lit(OUTPUT_SUFFIX)).alias("output"),
         "key", "url", "document", "embedding",
     )
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.repartition("output", file_salt("key")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("output").parquet(out))
-    return spark.read.parquet(out).select("output", "key", "url", "document", "embedding")
+    return spark.read.schema(rows.schema).parquet(out).select("output", "key", "url", "document", "embedding")
 
 
 def write_embeddings_tar(records: DataFrame, out: str, model: str = MPNET) -> DataFrame:
@@ -338,7 +343,7 @@ def write_embeddings_tar(records: DataFrame, out: str, model: str = MPNET) -> Da
 
     Returns, read back, ``output, n_members, n_null_embeddings`` per archive.
     """
-    from shardline.operators.records import latest_records
+    from shardline.operators.records import file_salt, latest_records
 
     spark = records.sparkSession
     current = latest_records(records.filter(F.col("model") == model))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shardline.operators.folders import folder_shards, number_articles
 from shardline.operators.lines import malformed_lines
+from shardline.operators.records import file_salt
 from shardline.session import bounded_broadcast, materialize
 from shardline.sources.listing import list_files
 from shardline.sources.tar_io import read_tar_members, write_tar_archives
@@ -116,7 +117,8 @@ def prepare_corpus(
     read back from the archives.
     """
     entries = list_tree(spark, root)
-    lines = read_jsonl_tree(spark, root)
+    # Payloads hold each line as it is, a carriage return at its end included.
+    lines = read_jsonl_tree(spark, root, keep_returns=True)
     if reject_path is not None:
         malformed_lines(lines, reject_path)
     if nested_path is not None:
@@ -143,5 +145,5 @@ def prepare_documents_table(
     articles = prepare_articles(entries, lines).select(
         "shard", "key", "url", "text", "line"
     )
-    articles.write.mode("overwrite").partitionBy("shard").parquet(out)
-    return spark.read.parquet(out).select("shard", "key", "url", "text", "line")
+    (articles.repartition("shard", file_salt("key")).write.mode("overwrite").partitionBy("shard").parquet(out))
+    return spark.read.schema(articles.schema).parquet(out).select("shard", "key", "url", "text", "line")

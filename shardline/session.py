@@ -49,17 +49,20 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def spread(df, *keys: str):
-    """Hash-partition ``df`` over the cluster's cores when it has fewer splits.
+    """Hash-partition ``df`` by ``keys`` if it is too small to occupy the cluster.
 
-    Parsing and encoding cost far more than moving a row, so an input that
-    arrives in a handful of splits (one large Parquet row group, a few
-    archives) is spread by ``keys`` before the per-row work. Inputs already
-    split at least as finely as the cluster has cores are left alone.
+    Parsing and encoding cost far more than moving a row, so an input of fewer
+    read splits than cores (one large Parquet row group, a few archives) is
+    spread before the per-row work; a larger one is left where it is. Only the
+    planner's size estimate is read: no job runs.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    split = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes", "128m")
+    )
+    return df.repartition(cores, *keys) if size < cores * split else df
 
 
 #: Largest row count :func:`bounded_broadcast` ships to every executor.

@@ -7,19 +7,23 @@ them; every executor opens its own files, so nothing passes through the driver.
 from __future__ import annotations
 
 
-def _normalise(uri: str) -> str:
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        return "file://" + uri[len("file:"):]
-    if "://" not in uri:
-        return "file://" + uri
-    return uri
+def filesystem(uri: str):
+    """``(FileSystem, path)`` for a path or URI as Hadoop writes it.
 
+    Hadoop does not percent-encode, so spaces, accents and ``%20`` in a name
+    stand for themselves.
+    """
+    from urllib.parse import quote
 
-def filesystem(uri: str):
-    """``(FileSystem, path)`` for a URI."""
     from pyarrow import fs as pafs
 
-    return pafs.FileSystem.from_uri(_normalise(uri))
+    scheme, colon, rest = uri.partition(":")
+    if not colon or "/" in scheme:
+        return pafs.LocalFileSystem(), uri
+    if scheme == "file":
+        return pafs.LocalFileSystem(), "/" + rest.lstrip("/")
+    authority, slash, path = rest.removeprefix("//").partition("/")
+    return pafs.FileSystem.from_uri(f"{scheme}://{authority}{slash}{quote(path)}")
 
 
 def exists(uri: str) -> bool:

@@ -202,7 +202,7 @@ class _ArchiveWriter:
         self.tmp = f"{self.base}/.{archive}.{attempt}.tmp"
         self.fs.create_dir(self.base, recursive=True)
         self.stream = self.fs.open_output_stream(self.tmp)
-        self.tar = tarfile.open(fileobj=self.stream, mode="w|", format=tarfile.USTAR_FORMAT)
+        self.tar = tarfile.open(fileobj=self.stream, mode="w|", format=tarfile.PAX_FORMAT)
         self.members = 0
         self.payload_bytes = 0
 

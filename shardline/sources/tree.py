@@ -19,46 +19,85 @@ from shardline.sources.fs import filesystem
 TREE_SCHEMA = "path string, kind string, size_bytes bigint, modified timestamp"
 
 
-def _relative(root: str, uri: F.Column) -> F.Column:
-    """Path below ``root``, percent-decoding the URI (``+`` stays a plus)."""
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    prefix = root.rstrip("/")
-    marker = prefix.split(":", 1)[-1].lstrip("/")
-    # Spark reports file:/x even when asked for file:///x; anchor on the bare path.
-    return F.regexp_extract(decoded, r"^.*?/" + _quote(marker) + r"/(.*)$", 1)
-
-
-def _quote(text: str) -> str:
-    import re
+#: Bytes of a file that one task reads at a time.
+RANGE_BYTES = 32 * 1024 * 1024
+_LINES = pa.schema([("path", pa.string()), ("range_no", pa.int64()), ("position", pa.int64()), ("line", pa.string()),
+                    ("file_modified", pa.timestamp("us", "UTC"))])
+
+
+def _range_lines(handle, start: int, end: int) -> list[bytes]:
+    """The lines that start in ``[start, end)``, each read to its end."""
+    if start:
+        handle.seek(start - 1)
+        data = handle.read(end - start + 1)
+        skip = data.find(b"\n") + 1
+        if not skip:
+            return []
+        data = data[skip:]
+        if not data:
+            return []
+    else:
+        data = handle.read(end)
+    while not data.endswith(b"\n"):
+        more = handle.read(1 << 20)
+        if not more:
+            break
+        stop = more.find(b"\n") + 1
+        data += more[:stop] if stop else more
+        if stop:
+            break
+    return data.removesuffix(b"\n").split(b"\n") if data else []
+
+
+def _read_ranges(root: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = filesystem(root)
+        for batch in batches:
+            for row in batch.to_pylist():
+                with fs.open_input_file(f"{base.rstrip('/')}/{row['path']}") as handle:
+                    start = row["range_no"] * RANGE_BYTES
+                    lines = _range_lines(handle, start, min(start + RANGE_BYTES, row["size_bytes"]))
+                for first in range(0, len(lines), 10_000):
+                    part = [x.decode("utf-8", "replace") for x in lines[first : first + 10_000]]
+                    n = len(part)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([row["path"]] * n, pa.string()), pa.array([row["range_no"]] * n, pa.int64()),
+                         pa.array(range(first, first + n), pa.int64()), pa.array(part, pa.string()),
+                         pa.array([row["modified"]] * n, pa.timestamp("us", "UTC"))],
+                        schema=_LINES,
+                    )
 
-    return re.escape(text)
+    return run
 
 
-def read_jsonl_tree(spark: SparkSession, root: str) -> DataFrame:
+def read_jsonl_tree(spark: SparkSession, root: str, keep_returns: bool = False) -> DataFrame:
     """Every line of every file inside the root's first-level folders.
 
     Columns ``folder, file, line_no, line, file_modified``; ``line_no`` is
-    1-based within a file. Line numbers come from each split's start offset and
-    the scan order inside the split, so they are exact however the file is
-    split; the numbering window is partitioned by file and never holds more than
-    one file.
+    1-based within a file. Files are listed by name, hidden ones included, and
+    read in byte ranges by separate tasks. Lines are counted per range first, so
+    numbers are exact and no file is ever gathered in one task. A carriage
+    return before the newline is dropped unless ``keep_returns``.
     """
-    raw = spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/*/*")
-    scanned = raw.select(
-        F.col("value").alias("raw_line"),
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("_metadata.file_modification_time").alias("file_modified"),
-        F.monotonically_increasing_id().alias("scan_order"),
+    files = list_tree(spark, root).where("kind = 'file' AND size_bytes > 0 AND instr(path, '/') > 0")
+    ranges = files.select(
+        "path", "size_bytes", "modified",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("size_bytes") - 1) / RANGE_BYTES))).alias("range_no"),
+    )
+    cores = max(1, spark.sparkContext.defaultParallelism)
+    lines = ranges.repartition(cores, "path", "range_no").mapInArrow(
+        _read_ranges(root), "path string, range_no bigint, position bigint, line string, file_modified timestamp"
     )
-    rel = _relative(root, F.col("uri"))
-    located = scanned.withColumn("rel", rel).filter(F.size(F.split("rel", "/")) == 2)
-    per_file = Window.partitionBy("rel").orderBy("block_start", "scan_order")
-    return located.select(
-        F.substring_index("rel", "/", 1).alias("folder"),
-        F.substring_index("rel", "/", -1).alias("file"),
-        F.row_number().over(per_file).cast("bigint").alias("line_no"),
-        F.regexp_replace("raw_line", "\r$", "").alias("line"),
+    before = Window.partitionBy("path").orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    split = files.where(F.col("size_bytes") > RANGE_BYTES).select("path")
+    counts = lines.join(split, "path", "left_semi").groupBy("path", "range_no").agg(F.count(F.lit(1)).alias("n"))
+    offsets = counts.select("path", "range_no", F.sum("n").over(before).alias("offset"))
+    line = F.col("line") if keep_returns else F.regexp_replace("line", r"\r\z", "")
+    return lines.join(offsets, ["path", "range_no"], "left").select(
+        F.substring_index("path", "/", 1).alias("folder"),
+        F.substring_index("path", "/", -1).alias("file"),
+        (F.coalesce("offset", F.lit(0)) + F.col("position") + 1).alias("line_no"),
+        line.alias("line"),
         "file_modified",
     )
 

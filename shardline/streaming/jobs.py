@@ -20,6 +20,11 @@ TIMINGS_SCHEMA = (
 REQUESTS_SCHEMA = "query_id bigint, text string, embedding array<float>, k int, asked_at timestamp"
 
 
+#: Spark ignores files much older than the newest one it has seen unless told otherwise.
+ANY_AGE = "36500d"
+FILES_PER_TRIGGER = 1_000
+
+
 def utc_day(ts: F.Column) -> F.Column:
     """Start of the UTC day of ``ts``, whatever the session time zone."""
     return F.timestamp_seconds(F.floor(F.unix_timestamp(ts) / 86400) * 86400)
@@ -44,6 +49,7 @@ def _file_stream(spark: SparkSession, source: str, schema: str, files_per_trigge
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", ANY_AGE)
         .parquet(source)
     )
 
@@ -54,7 +60,7 @@ def ingest_new_files_stream(
     articles: str,
     rejects: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Validate corpus lines as files arrive in ``source`` (Parquet line batches).
@@ -89,7 +95,7 @@ def line_status_stream(
     source: str,
     counts: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep per-day, per-status line counts of arriving corpus files.
@@ -122,53 +128,43 @@ def line_status_view(spark: SparkSession, counts: str) -> DataFrame:
 def throughput_windows_stream(
     spark: SparkSession,
     source: str,
-    windows: str,
+    batches: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
-    lateness: str = "3650 days",
+    files_per_trigger: int = FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Live throughput per shard in ten-minute windows of ``logged_at``.
+    """Collect arriving batch logs for :func:`throughput_windows_view`.
 
-    A batch logged twice counts once (within the lateness bound, which sizes
-    the de-duplication and window state). Windows are updated in place: every
-    micro-batch writes the windows it changed, and :func:`throughput_windows_view`
-    keeps the newest version of each.
+    Each micro-batch stores its log rows once, so nothing is held in streaming
+    state and a row counts however late it arrives.
     """
-    stream = (
-        _file_stream(spark, source, TIMINGS_SCHEMA, files_per_trigger)
-        .withWatermark("logged_at", lateness)
-        .dropDuplicatesWithinWatermark(["run_id", "batch_idx"])
-    )
-    positive = F.col("seconds") > 0
-    agg = stream.groupBy("shard", F.window("logged_at", "10 minutes").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_batches"),
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("seconds").alias("seconds"),
-        F.sum(F.when(positive, F.col("n_rows"))).alias("rows_timed"),
-        F.sum(F.when(positive, F.col("seconds"))).alias("seconds_timed"),
-    )
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        _write_batch(df.select("shard", F.col("w.start").alias("window_start"), "n_batches", "n_rows",
-                               "seconds", "rows_timed", "seconds_timed",
-                               F.lit(batch_id).alias("version")), windows, batch_id)
+        rows = df.dropDuplicates().withColumn("version", F.lit(batch_id))
+        _write_batch(rows, batches, batch_id)
+
+    return _start(_file_stream(spark, source, TIMINGS_SCHEMA, files_per_trigger), batch, checkpoint, available_now)
 
-    writer = agg.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
 
+def throughput_windows_view(spark: SparkSession, batches: str) -> DataFrame:
+    """Current ``shard, window_start, n_batches, n_rows, seconds, docs_per_second``.
 
-def throughput_windows_view(spark: SparkSession, windows: str) -> DataFrame:
-    """Current ``shard, window_start, n_batches, n_rows, seconds, docs_per_second``."""
-    rows = read_table(spark, windows)
-    latest = rows.groupBy("shard", "window_start").agg(F.max_by(F.struct("*"), "version").alias("r"))
-    return latest.select(
-        "shard", "window_start",
-        F.col("r.n_batches").cast("bigint").alias("n_batches"),
-        F.coalesce(F.col("r.n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.coalesce(F.col("r.seconds"), F.lit(0.0)).alias("seconds"),
-        F.try_divide(F.col("r.rows_timed").cast("double"), F.col("r.seconds_timed")).alias("docs_per_second"),
+    Windows span ten minutes of ``logged_at``. Of a batch logged several times
+    the first row to arrive counts.
+    """
+    logged = read_table(spark, batches)
+    first = F.min(F.struct("version", "logged_at", "shard", "n_rows", "seconds")).alias("r")
+    once = logged.groupBy("run_id", "batch_idx").agg(first).select("r.*")
+    timed = F.col("seconds") > 0
+    return (
+        once.groupBy("shard", F.window("logged_at", "10 minutes").alias("w"))
+        .agg(
+            F.count(F.lit(1)).alias("n_batches"),
+            F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+            F.coalesce(F.sum("seconds"), F.lit(0.0)).alias("seconds"),
+            F.try_divide(F.sum(F.when(timed, F.col("n_rows"))).cast("double"), F.sum(F.when(timed, F.col("seconds")))).alias("docs_per_second"),
+        )
+        .select("shard", F.col("w.start").alias("window_start"), "n_batches", "n_rows", "seconds", "docs_per_second")
     )
 
 
@@ -178,7 +174,7 @@ def search_stream(
     corpus: DataFrame,
     answers: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Answer arriving search requests with the exact top-k by dot product.
@@ -202,7 +198,7 @@ def embed_new_shards_stream(
     checkpoint: str,
     model_name: str = MPNET,
     batch_size: int = DEFAULT_BATCH_SIZE,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Embed ``data*.tar`` shards as they land directly in ``folder``.
@@ -223,6 +219,7 @@ def embed_new_shards_stream(
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("pathGlobFilter", "data*.tar")
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", ANY_AGE)
         .load(folder.rstrip("/"))
         .select("path")
     )
