@@ -174,7 +174,8 @@ def encode(spark: SparkSession, text: Column, model_file: str) -> Column:
     """Struct column of piece ids, their score and the next best segmentations.
 
     Null and empty texts have no ids. Nothing is normalised, so decoding gives
-    every text back exactly.
+    every text back exactly, except that the character U+2581, which stands for
+    a space in the vocabulary, comes back as a space.
     """
     name = _ship(spark, model_file)
 
