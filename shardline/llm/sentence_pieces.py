@@ -5,9 +5,11 @@ Viterbi pass gives the best score of reaching every position. Those scores are
 the exact remaining cost for an A* search from the end of the text backwards, so
 its n-th completed path is the n-th best segmentation.
 
-Pieces never continue past a space, so the lattice falls apart at spaces. Words
-are searched once and remembered, and a text's alternatives are those that lose
-the least in one word.
+Pieces never continue past a space, nor past a character that no longer piece
+holds, so the lattice falls apart there into words. The forward pass runs over
+all new words of a batch at once and also gives what each word's second best
+segmentation loses. A text's alternatives are those that lose the least in one
+word, so only the words with the smallest losses are searched backwards.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import heapq
 import math
 import os
 import re
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +29,14 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Segmentations kept: the best one and two alternatives.
 N_BEST = 3
-#: Alternatives of a word are first searched up to this loss only; a text that
-#: has too few of them is searched again without a limit.
-NEAR = 0.25
+#: Longer words are searched on their own, not together with the others.
+WIDEST = 48
+#: Characters encoded together.
+CHUNK = 4_000_000
 #: Words remembered by a Python worker before it starts afresh.
 REMEMBERED = 200_000
 ENCODED = "struct<ids: array<int>, score: double, alternatives: array<struct<score: double, first: int, dropped: int, ids: array<int>>>>"
 _ALTERNATIVES = pa.list_(pa.struct([("score", pa.float64()), ("first", pa.int32()), ("dropped", pa.int32()), ("ids", pa.list_(pa.int32()))]))
-_WORD = re.compile(f"{SPACE}+[^{SPACE}]*|^[^{SPACE}]+")
 
 
 class PieceLattice:
@@ -67,87 +69,167 @@ class PieceLattice:
                 self.text_of.append(piece.replace(SPACE, " ").encode())
         if any(SPACE in p.lstrip(SPACE) for p in self.pieces):
             raise ValueError("pieces that continue past a space are not supported")
-        # Longest piece by its first two characters, so few strings are looked up in vain.
+        inner = {c for piece in self.pieces if len(piece) > 1 for c in piece} - {SPACE}
+        inner_class = f"[{''.join(map(re.escape, sorted(inner)))}]" if inner else "(?!)"
+        self.word = re.compile(f"{SPACE}+{inner_class}*|{inner_class}+|.", re.S)
+        # Longest piece by its last two characters, so few strings are looked up in vain.
         self.longest: dict[str, int] = {}
         for piece in self.pieces:
-            self.longest[piece[:2]] = max(len(piece), self.longest.get(piece[:2], 1))
-        self.known: dict[str, list[tuple[float, list[int]]]] = {}
-
-    def forward(self, text: str) -> tuple[list[float], list[list[tuple[int, float, tuple[int, ...]]]]]:
-        """Viterbi pass: the best score of reaching every position, and the pieces that end there."""
-        pieces, longest, size = self.pieces, self.longest, len(text)
-        ahead, edges = [0.0] + [-math.inf] * size, [[] for _ in range(size + 1)]
-        for start in range(size):
-            here = ahead[start]
-            if text[start] not in pieces:
-                spelled = [self.bytes[b] for b in text[start].encode()]
-                score = sum(s for _, s in spelled)
-                edges[start + 1].append((start, score, tuple(i for i, _ in spelled)))
-                ahead[start + 1] = max(ahead[start + 1], here + score)
-            for end in range(start + 1, min(start + longest.get(text[start : start + 2], 1), size) + 1):
-                found = pieces.get(text[start:end])
-                if found:
-                    edges[end].append((start, found[1], (found[0],)))
-                    if here + found[1] > ahead[end]:
-                        ahead[end] = here + found[1]
-        return ahead, edges
-
-    def best(self, text: str, n: int = N_BEST, loss: float = math.inf) -> list[tuple[float, list[int]]]:
+            self.longest[piece[-2:]] = max(len(piece), self.longest.get(piece[-2:], 1))
+        self._build_trie(inner | {SPACE})
+        self.known: dict[str, tuple[bytes, float, float]] = {}
+        self.searched: dict[str, list[tuple[float, list[int]]]] = {}
+
+    def _build_trie(self, letters: set[str]) -> None:
+        """Trie of the pieces as one sorted array of ``parent node * letters + letter``; a node is its rank."""
+        letters = sorted(c for c in letters if c in self.pieces)
+        self.n_letters = len(letters) + 1
+        self.letter = np.zeros(0x110000, np.int16)
+        self.letter[[ord(c) for c in letters]] = np.arange(1, self.n_letters)
+        number = {c: i for i, c in enumerate(letters, 1)}
+        inside = [p for p in self.pieces if all(c in number for c in p)]
+        nodes, keys = {"": 0}, [-1]
+        for size in range(1, max(map(len, inside), default=0) + 1):
+            prefixes = {p[:size] for p in inside if len(p) >= size}
+            for key, prefix in sorted((nodes[p[:-1]] * self.n_letters + number[p[-1]], p) for p in prefixes):
+                nodes[prefix] = len(keys)
+                keys.append(key)
+        self.keys = np.array([*keys, np.iinfo(np.int64).max])
+        found = [self.pieces.get(prefix, (-1, -math.inf)) for prefix in nodes]
+        self.node_id = np.array([i for i, _ in found], np.int32)
+        self.node_score = np.array([score for _, score in found])
+        self.node_size = np.array([len(prefix) for prefix in nodes])
+
+    def ending_at(self, text: str, end: int) -> list[tuple[int, float, tuple[int, ...]]]:
+        """``(start, score, ids)`` of the pieces that end at a position, longest first."""
+        found = []
+        for start in range(max(end - self.longest.get(text[max(end - 2, 0) : end], 1), 0), end):
+            piece = self.pieces.get(text[start:end])
+            if piece:
+                found.append((start, piece[1], (piece[0],)))
+        if text[end - 1] not in self.pieces:
+            spelled = [self.bytes[b] for b in text[end - 1].encode()]
+            found.append((end - 1, sum(s for _, s in spelled), tuple(i for i, _ in spelled)))
+        return found
+
+    def best(self, text: str, n: int = N_BEST) -> list[tuple[float, list[int]]]:
         """The ``n`` best segmentations ``(score, ids)`` of a text, best first.
 
-        Those that score more than ``loss`` below the best are left out. Equal
-        scores are ordered by the ids from the end of the text.
+        Of equal ones, that with the longer last differing piece comes first.
         """
-        ahead, edges = self.forward(text)
-        least = ahead[-1] - loss - 1e-9
-        agenda = [(-ahead[-1], (), len(text), 0.0)]
-        found: list[tuple[float, list[int]]] = []
+        ahead = [0.0]
+        for end in range(1, len(text) + 1):
+            ahead.append(max(ahead[start] + score for start, score, _ in self.ending_at(text, end)))
+        # Entries: what the path loses, their order, where it goes on, and the ids after that place.
+        agenda: list[tuple] = [(0.0, 0, len(text), None)]
+        found, order = [], 0
         while agenda and len(found) < n:
-            _, path, end, done = heapq.heappop(agenda)
-            if end == 0:
-                found.append((done, list(chain.from_iterable(reversed(path)))))
-                continue
-            for start, score, ids in edges[end]:
-                total = done + score + ahead[start]
-                if total >= least:
-                    heapq.heappush(agenda, (-total, (*path, ids), start, done + score))
+            loss, _, end, path = heapq.heappop(agenda)
+            while end:
+                edges = [(ahead[end] - (ahead[start] + score), start, ids) for start, score, ids in self.ending_at(text, end)]
+                best = min(edges, key=lambda e: e[0])
+                for edge in edges:
+                    if edge is not best:
+                        order += 1
+                        heapq.heappush(agenda, (loss + edge[0], order, edge[1], (edge[2], path)))
+                if len(agenda) > 16 * n:  # No more than n of them can be among the best n.
+                    agenda = heapq.nsmallest(n, agenda)
+                end, path = best[1], (best[2], path)
+            ids: list[int] = []
+            while path:
+                ids.extend(path[0])
+                path = path[1]
+            found.append((ahead[-1] - loss, ids))
         return found
 
-    def encode(self, text: str) -> tuple[np.ndarray, float, list[dict]]:
-        """``(ids, score, alternatives)`` of a whole text.
+    def learn(self, words: set[str]) -> None:
+        """Remember ``(ids, score, loss of the second best)`` of new words, all in one forward pass."""
+        words = sorted(words, key=len, reverse=True)
+        codes = self.letter[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        alone = (sizes > WIDEST) | (np.minimum.reduceat(codes, bounds[:-1]) == 0)
+        for i in np.flatnonzero(alone):
+            found = self.best(words[i], 2)
+            loss = found[0][0] - found[1][0] if len(found) > 1 else math.inf
+            self.known[words[i]] = np.array(found[0][1], np.int32).tobytes(), found[0][0], loss
+        rest = np.flatnonzero(~alone)
+        for at in range(0, len(rest), 50_000):
+            part = rest[at : at + 50_000]
+            self._learn_together([words[i] for i in part], sizes[part], codes, bounds[part])
+
+    def _learn_together(self, words: list[str], sizes: np.ndarray, codes: np.ndarray, begins: np.ndarray) -> None:
+        """Forward pass over words, longest first, that consist of single-piece letters."""
+        n, width = len(words), int(sizes[0])
+        place = np.arange(width + 1)[:, None]
+        letters = np.where(place < sizes, codes[np.minimum(begins + place, len(codes) - 1)], 0)
+        ahead, second = np.full((width + 1, n), -np.inf), np.full((width + 1, n), -np.inf)
+        last = np.zeros((width + 1, n), np.int32)
+        ahead[0] = 0
+        for start in range(width):
+            row = np.arange(np.searchsorted(-sizes, -start))
+            node, end = np.zeros(len(row), np.int64), start
+            while True:
+                key = node * self.n_letters + letters[end, row]
+                node = np.searchsorted(self.keys, key)
+                alive = self.keys[node] == key
+                row, node, end = row[alive], node[alive], end + 1
+                if not len(row):
+                    break
+                total, before = ahead[start, row] + self.node_score[node], ahead[end, row]
+                better = total > before
+                second[end, row] = np.maximum(second[end, row], np.minimum(total, before))
+                ahead[end, row] = np.maximum(total, before)
+                last[end, row[better]] = node[better]
+        row, end, loss, steps = np.arange(n), sizes.copy(), np.full(n, np.inf), []
+        while len(row):
+            node = last[end, row]
+            loss[row] = np.minimum(loss[row], ahead[end, row] - second[end, row])
+            steps.append((row, self.node_id[node]))
+            end = end - self.node_size[node]
+            row, end = row[end > 0], end[end > 0]
+        owner = np.concatenate([r for r, _ in reversed(steps)])
+        ids = np.concatenate([i for _, i in reversed(steps)])[np.argsort(owner, kind="stable")].tobytes()
+        cuts = (4 * np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n))])).tolist()
+        scores = ahead[sizes, np.arange(n)].tolist()
+        self.known.update(zip(words, zip((ids[a:b] for a, b in zip(cuts, islice(cuts, 1, None))), scores, loss.tolist())))
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, float, list[dict]]]:
+        """``(ids, score, alternatives)`` of every text.
 
         An alternative replaces ``dropped`` ids from ``first`` on by its ``ids``.
         """
-        if not text:
-            return np.empty(0, np.int32), 0.0, []
-        words = _WORD.findall(SPACE + text.replace(" ", SPACE))
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        known, distinct = self.known, set(words)
-        for word in distinct:
-            if word not in known:
-                known[word] = self.best(word, loss=NEAR)
-        losses = [(known[w][0][0] - a[0], w, a[1]) for w in distinct for a in known[w][1:]]
-        if len(losses) < N_BEST - 1:
-            full = {w: self.best(w) for w in distinct}
-            losses = [(full[w][0][0] - a[0], w, a[1]) for w in distinct for a in full[w][1:]]
-        chosen = [known[w][0] for w in words]
-        ids = np.fromiter(chain.from_iterable(c[1] for c in chosen), np.int32)
-        score, places = math.fsum(c[0] for c in chosen), []
-        for loss, word, other in heapq.nsmallest(N_BEST - 1, losses):
+            self.searched.clear()
+        split = [self.word.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        new = set(chain.from_iterable(split)).difference(self.known)
+        if new:
+            self.learn(new)
+        return [self._join(words) for words in split]
+
+    def _join(self, words: list[str]) -> tuple[np.ndarray, float, list[dict]]:
+        known = self.known
+        chosen = [known[w] for w in words]
+        parts = [c[0] for c in chosen]
+        score, places = math.fsum([c[1] for c in chosen]), []
+        for _, word in heapq.nsmallest(N_BEST - 1, [(known[w][2], w) for w in set(words)]):
+            if word not in self.searched:
+                self.searched[word] = self.best(word)
+            (top, _), *others = self.searched[word]
             at = -1
             for _ in range(min(N_BEST - 1, words.count(word))):
                 at = words.index(word, at + 1)
-                places.append((loss, at, other))
+                places.extend((top - s, at, ids) for s, ids in others)
         alternatives = [
-            {"score": score - loss, "first": sum(len(c[1]) for c in chosen[:at]), "dropped": len(chosen[at][1]), "ids": other}
-            for loss, at, other in sorted(places)[: N_BEST - 1]
+            {"score": score - loss, "first": len(b"".join(parts[:at])) // 4, "dropped": len(parts[at]) // 4, "ids": ids}
+            for loss, at, ids in sorted(places)[: N_BEST - 1]
         ]
-        return ids, score, alternatives
+        return np.frombuffer(b"".join(parts), np.int32), score, alternatives
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded, without the space put before it."""
-        return b"".join(map(self.text_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        return b"".join(map(self.text_of.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
 _LOADED: dict[str, PieceLattice] = {}
@@ -181,8 +263,14 @@ def encode(spark: SparkSession, text: Column, model_file: str) -> Column:
 
     @F.arrow_udf(ENCODED)
     def run(texts: pa.Array) -> pa.Array:
-        lattice = _lattice(name)
-        rows = [lattice.encode(t.as_py() or "") for t in texts]
+        lattice, rows, held, size = _lattice(name), [], [], 0
+        for text in texts:
+            held.append(text.as_py() or "")
+            size += len(held[-1])
+            if size >= CHUNK:
+                rows += lattice.encode(held)
+                held, size = [], 0
+        rows += lattice.encode(held)
         return pa.StructArray.from_arrays(
             [_lists([r[0] for r in rows]), pa.array([r[1] for r in rows], pa.float64()), pa.array([r[2] for r in rows], _ALTERNATIVES)],
             names=["ids", "score", "alternatives"],

@@ -71,12 +71,11 @@ def lattice():
 
 def test_n_best_matches_all_segmentations(lattice):
     for word in ("▁there", "▁éa", "abab", "▁▁▁x", "▁中☃"):
-        ends = lattice.forward(word)[1]
 
         def paths(end):
             if end == 0:
                 yield 0.0, []
-            for start, score, ids in ends[end]:
+            for start, score, ids in lattice.ending_at(word, end):
                 for s, before in paths(start):
                     yield s + score, before + list(ids)
 
@@ -85,12 +84,29 @@ def test_n_best_matches_all_segmentations(lattice):
         assert np.allclose([s for s, _ in got], want) and len({tuple(i) for _, i in got}) == len(got)
 
 
+def test_words_learned_together_match_a_search_of_each(lattice):
+    words = {"▁there", "▁a", "▁unbelievably", "x", "☃", "▁▁▁x", "é" * 60, "▁" + "ab" * 40, "▁exchangerates"}
+    lattice.known.clear()
+    lattice.learn(words)
+    for word in words:
+        (score, ids), *others = lattice.best(word, 2)
+        got_ids, got_score, loss = lattice.known[word]
+        assert np.frombuffer(got_ids, np.int32).tolist() == ids and np.isclose(got_score, score)
+        assert np.isclose(loss, score - others[0][0]) if others else loss == np.inf
+
+
+def test_very_long_word(lattice):
+    word = "abcde" * 40_000
+    [(ids, _, others)] = lattice.encode([word])
+    assert lattice.decode(ids) == word and len(others) == sentence_pieces.N_BEST - 1
+
+
 @settings(max_examples=150, deadline=None)
 @given(text=st.text(max_size=40) | st.lists(st.sampled_from([" ", "  ", "the", "▂", "\n", "re"]), max_size=12).map("".join))
 def test_encoding_round_trip(text):
     model = sentence_pieces._LOADED.setdefault("test", None) or sentence_pieces.PieceLattice(sentence_pieces.default_model())
     sentence_pieces._LOADED["test"] = model
-    ids, score, others = model.encode(text)
+    [(ids, score, others)] = model.encode([text])
     assert model.decode(ids) == text.replace("▁", " ")
     for other in others:
         changed = [*ids[: other["first"]], *other["ids"], *ids[other["first"] + other["dropped"] :]]
