@@ -32,10 +32,10 @@ N_BEST = 3
 #: Longer words are searched on their own, not together with the others.
 WIDEST = 48
 #: Characters encoded together.
-CHUNK = 4_000_000
+CHUNK = 1_000_000
 #: Words remembered by a Python worker before it starts afresh.
-REMEMBERED = 200_000
-ENCODED = "struct<ids: array<int>, score: double, alternatives: array<struct<score: double, first: int, dropped: int, ids: array<int>>>>"
+REMEMBERED = 100_000
+ENCODED = "struct<ids: array<int>, score: double, alternatives: array<struct<score: double, first: int, dropped: int, ids: array<int>>>, round_trip: boolean>"
 _ALTERNATIVES = pa.list_(pa.struct([("score", pa.float64()), ("first", pa.int32()), ("dropped", pa.int32()), ("ids", pa.list_(pa.int32()))]))
 
 
@@ -154,8 +154,8 @@ class PieceLattice:
             loss = found[0][0] - found[1][0] if len(found) > 1 else math.inf
             self.known[words[i]] = np.array(found[0][1], np.int32).tobytes(), found[0][0], loss
         rest = np.flatnonzero(~alone)
-        for at in range(0, len(rest), 50_000):
-            part = rest[at : at + 50_000]
+        for at in range(0, len(rest), 20_000):
+            part = rest[at : at + 20_000]
             self._learn_together([words[i] for i in part], sizes[part], codes, bounds[part])
 
     def _learn_together(self, words: list[str], sizes: np.ndarray, codes: np.ndarray, begins: np.ndarray) -> None:
@@ -252,29 +252,33 @@ def _lists(parts: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.concatenate(parts) if parts else np.empty(0, np.int32))
 
 
+def _encoded(lattice: PieceLattice, texts: list[str]) -> pa.StructArray:
+    rows = lattice.encode(texts)
+    same = [lattice.decode(ids) == text for (ids, _, _), text in zip(rows, texts)]
+    columns = [_lists([r[0] for r in rows]), pa.array([r[1] for r in rows], pa.float64()), pa.array([r[2] for r in rows], _ALTERNATIVES), pa.array(same, pa.bool_())]
+    return pa.StructArray.from_arrays(columns, names=["ids", "score", "alternatives", "round_trip"])
+
+
 def encode(spark: SparkSession, text: Column, model_file: str) -> Column:
     """Struct column of piece ids, their score and the next best segmentations.
 
     Null and empty texts have no ids. Nothing is normalised, so decoding gives
     every text back exactly, except that the character U+2581, which stands for
-    a space in the vocabulary, comes back as a space.
+    a space in the vocabulary, comes back as a space. The ids are decoded at
+    once, and ``round_trip`` tells whether they gave the text back.
     """
     name = _ship(spark, model_file)
 
     @F.arrow_udf(ENCODED)
     def run(texts: pa.Array) -> pa.Array:
-        lattice, rows, held, size = _lattice(name), [], [], 0
+        lattice, done, held, size = _lattice(name), [], [], 0
         for text in texts:
             held.append(text.as_py() or "")
             size += len(held[-1])
             if size >= CHUNK:
-                rows += lattice.encode(held)
+                done.append(_encoded(lattice, held))
                 held, size = [], 0
-        rows += lattice.encode(held)
-        return pa.StructArray.from_arrays(
-            [_lists([r[0] for r in rows]), pa.array([r[1] for r in rows], pa.float64()), pa.array([r[2] for r in rows], _ALTERNATIVES)],
-            names=["ids", "score", "alternatives"],
-        )
+        return pa.concat_arrays([*done, _encoded(lattice, held)])
 
     return run(text.cast("string"))
 
@@ -297,13 +301,9 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
     Returns the id, ``n_pieces``, ``ids``, ``score``, ``alternatives`` and
     ``round_trip``. Other columns are ignored; repeated rows give repeated rows.
     """
-    spark = docs.sparkSession
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    encoded = docs.select(F.col(id_col), text.alias("_text"), encode(spark, F.col(text_col), model_file).alias("_pieces"))
-    return encoded.select(
-        id_col, F.size("_pieces.ids").alias("n_pieces"), "_pieces.*",
-        (decode(spark, F.col("_pieces.ids"), model_file) == F.col("_text")).alias("round_trip"),
-    )
+    pieces = encode(docs.sparkSession, F.col(text_col), model_file)
+    encoded = docs.select(F.col(id_col), pieces.alias("_pieces"))
+    return encoded.select(id_col, F.size("_pieces.ids").alias("n_pieces"), "_pieces.*")
 
 
 def default_model() -> str:
