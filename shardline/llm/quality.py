@@ -18,6 +18,8 @@ from shardline.llm.grouping import stored
 
 #: Buckets that words and word pairs are hashed to.
 BUCKETS = 100_000
+#: Labelled documents, at most, that the model of target text is made from.
+SAMPLE_DOCS = 100_000
 
 
 def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,10 +123,15 @@ def resample(
 
 
 def selected_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ``documents`` most like those labelled as good, as large a share as the labels say is good."""
+    """The ``documents`` most like those labelled as good, as large a share as the labels say is good.
+
+    The target model takes ``SAMPLE_DOCS`` good documents, spread by a hash of
+    their ids; being that few, their ids go to every task and no text is shuffled.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality IN (0, 1)")
     share = labels.agg(F.avg("quality")).first()[0]
-    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("good"))
-    joined = docs.join(good.hint("shuffle_hash"), "doc_id", "left")
+    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
+    good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS).withColumn("good", F.lit(True))
+    joined = docs.join(F.broadcast(good), "doc_id", "left")
     return resample(joined, F.col("good"), share=1.0 if share is None else share)
