@@ -112,8 +112,10 @@ def rerun_vector_drift(records: DataFrame) -> DataFrame:
     )
 
 
-def corpus_vectors(records: DataFrame, model: str = DEFAULT_MODEL, width: int = 64) -> DataFrame:
-    """Searchable vectors ``shard, key, embedding``.
+def corpus_vectors(
+    records: DataFrame, model: str = DEFAULT_MODEL, width: int = 64, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Searchable vectors ``shard, key, embedding`` and the record fields in ``keep``.
 
     Records of ``model`` with a non-null, all-finite vector of ``width``
     values; per ``shard, key`` the latest ``written_at`` counts (ties resolve
@@ -123,8 +125,9 @@ def corpus_vectors(records: DataFrame, model: str = DEFAULT_MODEL, width: int =
     usable = records.filter(
         (F.col("model") == model) & emb.isNotNull() & (F.size(emb) == width) & all_finite(emb)
     )
-    best = usable.groupBy("shard", "key").agg(F.max(F.struct("written_at", "embedding")).alias("r"))
-    return best.select("shard", "key", F.col("r.embedding").alias("embedding"))
+    fields = ["written_at", "embedding", *(c for c in keep if c != "written_at")]
+    best = usable.groupBy("shard", "key").agg(F.max(F.struct(*fields)).alias("r"))
+    return best.select("shard", "key", *[F.col(f"r.{c}").alias(c) for c in ("embedding", *keep)])
 
 
 #: DuckDB SQL stating :func:`embedding_audit`.

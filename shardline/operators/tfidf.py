@@ -14,6 +14,8 @@ partitioned by term could not do.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,10 +36,10 @@ def text_documents(members: DataFrame) -> DataFrame:
     return classified.filter(ok).select(*DOC_KEY, F.col("j_text").alias("text"))
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """``shard, member_idx, term, tf`` for every term present in a document."""
-    exploded = docs.select(*DOC_KEY, F.explode(terms(F.col("text"))).alias("term"))
-    return exploded.groupBy(*DOC_KEY, "term").agg(F.count(F.lit(1)).alias("tf"))
+def term_counts(docs: DataFrame, doc_key: Sequence[str] = DOC_KEY) -> DataFrame:
+    """The document key, ``term`` and ``tf`` for every term present in a document."""
+    exploded = docs.select(*doc_key, F.explode(terms(F.col("text"))).alias("term"))
+    return exploded.groupBy(*doc_key, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def idf(n_docs, df_col) -> F.Column:
@@ -85,41 +87,50 @@ def tfidf_top_terms(docs: DataFrame, n_terms: int = 10) -> DataFrame:
     return ranked.select(*DOC_KEY, F.col("rank").cast("int").alias("rank"), "term", "tfidf")
 
 
-def tfidf_search(docs: DataFrame, requests: DataFrame, default_k: int = 10) -> DataFrame:
-    """Rank documents by the summed weight of a request's terms.
+def keyword_scores(docs: DataFrame, requests: DataFrame, doc_key: Sequence[str] = DOC_KEY) -> DataFrame:
+    """``query_id``, document key and ``score``, the summed weight of a request's terms.
 
-    ``requests``: ``query_id, text, k``. A null k means ``default_k``; k of 0 or
-    less, null text and texts without terms give no rows. Every occurrence of a
-    term in the request counts. Returns ``query_id, rank, shard, member_idx,
-    score`` for ranks 1..k among documents scoring above 0, ties by shard then
-    member_idx.
+    ``docs``: the document key and ``text``; ``requests``: ``query_id, text``.
+    Every occurrence of a term in the request counts; only scores above 0 are
+    returned.
     """
-    k = F.coalesce(F.col("k").cast("int"), F.lit(default_k))
-    reqs = requests.filter(F.col("text").isNotNull()).select("query_id", k.alias("k"), "text").filter(
-        F.col("k") > 0
-    )
     q_terms = (
-        reqs.select("query_id", F.explode(terms(F.col("text"))).alias("term"))
+        requests.select("query_id", F.explode(terms(F.col("text"))).alias("term"))
         .groupBy("query_id", "term").agg(F.count(F.lit(1)).alias("qtf"))
     )
     # Only the requests' terms matter, and a term's df needs only its own rows:
     # cut the (document, term) table to those terms before the df window.
     wanted = bounded_broadcast(q_terms.select("term").distinct())
     n_docs = docs.count()
-    counts = term_counts(docs).join(wanted, "term", "left_semi")
+    counts = term_counts(docs, doc_key).join(wanted, "term", "left_semi")
     weights = _with_df(counts).select(
-        *DOC_KEY, "term", (F.col("tf") * idf(n_docs, F.col("df"))).alias("tfidf")
+        *doc_key, "term", (F.col("tf") * idf(n_docs, F.col("df"))).alias("tfidf")
     )
     # Parts are summed as decimals: exact and independent of order, so equal
-    # scores stay equal whatever the partitioning (ties then fall to shard and
-    # member_idx), and the sum remains a partial aggregate.
+    # scores stay equal whatever the partitioning (ties then fall to the document
+    # key), and the sum remains a partial aggregate.
     part = (F.col("qtf") * F.col("tfidf")).cast("decimal(38,18)")
-    scored = (
+    return (
         q_terms.join(weights, "term")
-        .groupBy("query_id", *DOC_KEY)
+        .groupBy("query_id", *doc_key)
         .agg(F.sum(part).cast("double").alias("score"))
         .filter(F.col("score") > 0)
     )
+
+
+def tfidf_search(docs: DataFrame, requests: DataFrame, default_k: int = 10) -> DataFrame:
+    """Rank documents by the summed weight of a request's terms.
+
+    ``requests``: ``query_id, text, k``. A null k means ``default_k``; k of 0 or
+    less, null text and texts without terms give no rows. Returns ``query_id,
+    rank, shard, member_idx, score`` for ranks 1..k among documents scoring
+    above 0, ties by shard then member_idx.
+    """
+    k = F.coalesce(F.col("k").cast("int"), F.lit(default_k))
+    reqs = requests.filter(F.col("text").isNotNull()).select("query_id", k.alias("k"), "text").filter(
+        F.col("k") > 0
+    )
+    scored = keyword_scores(docs, reqs)
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "shard", "member_idx")
     ranked = scored.join(reqs.select("query_id", "k"), "query_id").withColumn("rank", F.row_number().over(w))
     # A literal bound (the largest k) lets Spark keep the top candidates per task

@@ -30,9 +30,13 @@ from shardline.functions.naming import (
     output_archive_name,
     tar_stem,
 )
-from shardline.operators.embed import DEFAULT_BATCH_SIZE, batch_timings, embed_in_batches
+from shardline.functions.passages import PASSAGE_WORDS, passages
+from shardline.functions.vectors import all_finite
+from shardline.operators.archive_check import archive_faults
+from shardline.operators.embed import DEFAULT_BATCH_SIZE, batch_timings, embed_in_batches, embed_text
 from shardline.operators.encoders import MPNET, check_encoder
 from shardline.operators.members import decode_documents, shard_counts
+from shardline.operators.records import file_salt, latest_records
 from shardline.session import work_dir
 from shardline.sources.fs import exists
 from shardline.sources.listing import list_files, list_shards, pending_shards
@@ -99,7 +103,9 @@ def decode_record(payload: bytes) -> dict:
         }
     import torch
 
-    rec = torch.load(buf, weights_only=False)
+    # Vectors are NumPy arrays; no other type may be built while reading.
+    with torch.serialization.safe_globals([np._core.multiarray._reconstruct, np.ndarray, np.dtype, np.dtypes.Float32DType]):
+        rec = torch.load(buf, weights_only=True)
     return {"url": rec["url"], "document": rec["document"], "embedding": rec["embedding"]}
 
 
@@ -318,6 +324,69 @@ def prepare_and_embed(
     return embedded.select("shard", "key", "url", "document", "embedding")
 
 
+def check_embedding_archives(spark: SparkSession, folder: str, members: DataFrame, suffix: str | None = None) -> DataFrame:
+    """Faults of the embedding archives in ``folder`` against the shards' ``members``.
+
+    See :func:`shardline.operators.archive_check.archive_faults`. Empty archives
+    are checked too. ``suffix`` is that of the records' names.
+    """
+    archives = list_files(spark, folder, "*.tar").select(F.substring_index("path", "/", -1).alias("archive"))
+    records = read_embedding_archives(spark, folder).withColumnRenamed("output", "archive")
+    return archive_faults(records, members, archives, suffix or record_suffix())
+
+
+def embed_passages(
+    members: DataFrame, out: str, model_name: str = MPNET, words: int = PASSAGE_WORDS, report_path: str | None = None
+) -> DataFrame:
+    """Embed documents whole: every passage of ``words`` words gets its own vector.
+
+    Writes Parquet to ``out``, one partition per shard, and returns ``shard,
+    member_idx, key, passage_no, passage, embedding`` read back. A shard with a
+    bad member is left out and reported in ``report_path``.
+    """
+    check_encoder(model_name)
+    docs = decode_documents(members, "fail", report_path)
+    cut = docs.select("shard", "member_idx", "key", F.posexplode(passages(F.col("document"), words)).alias("passage_no", "passage"))
+    rows = embed_text(cut, "passage", model_name)
+    # Encoded where they lie; only the output is gathered, into a few files per shard.
+    rows.repartition("shard", file_salt("passage")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(out)
+    return members.sparkSession.read.schema(rows.schema).parquet(out).select(*rows.columns)
+
+
+def refresh_embeddings(
+    members: DataFrame, records: DataFrame, out_folder: str, model_name: str = MPNET, width: int = 64, report_path: str | None = None
+) -> DataFrame:
+    """Bring embedding archives up to date, encoding only texts without a vector.
+
+    ``records`` (``document, embedding``) are those written before, under
+    whatever name. A text found there with ``width`` finite values keeps that
+    vector; every other text is encoded once. Writes one archive per successful
+    shard to ``out_folder`` and leaves the others alone. Returns ``shard,
+    member_idx, key, url, document, reused, embedding``.
+    """
+    check_encoder(model_name)
+    spark = members.sparkSession
+    work = work_dir(spark, "refresh")
+    report = report_path or f"{work}/failed"
+    text = F.sha2(F.col("document"), 256).alias("text")
+    docs = decode_documents(members, "fail", report).withColumn("text", text)
+    vector = F.col("embedding")
+    usable = records.where(vector.isNotNull() & (F.size(vector) == width) & all_finite(vector))
+    known = usable.groupBy(text).agg(F.min("embedding").alias("embedding")).withColumn("reused", F.lit(True))
+    new = docs.join(known, "text", "left_anti").groupBy("text").agg(F.first("document").alias("document"))
+    new = embed_text(new, "document", model_name).select("text", "embedding", F.lit(False).alias("reused"))
+    # Stored, so that no text is encoded again when the archives are written.
+    known.unionByName(new).write.parquet(f"{work}/vectors")
+    out = docs.join(spark.read.parquet(f"{work}/vectors"), "text").select(
+        "shard", "member_idx", "key", "url", "document", "reused", "embedding"
+    )
+    out.write.parquet(f"{work}/embedded")
+    out = spark.read.parquet(f"{work}/embedded")
+    successful = members.select("shard").distinct().join(spark.read.parquet(report), "shard", "left_anti")
+    write_embedding_archives(out, out_folder, successful)
+    return out
+
+
 def write_embeddings(records: DataFrame, out: str, model: str = MPNET) -> DataFrame:
     """Write the current records of ``model`` as Parquet, one output per input shard.
 
@@ -325,8 +394,6 @@ def write_embeddings(records: DataFrame, out: str, model: str = MPNET) -> DataFr
     is a partition of the table at ``out``; a rerun replaces only the shards it
     writes. Returns ``output, key, url, document, embedding`` read back.
     """
-    from shardline.operators.records import file_salt, latest_records
-
     spark = records.sparkSession
     current = latest_records(records.filter(F.col("model") == model))
     rows = current.select(
@@ -343,8 +410,6 @@ def write_embeddings_tar(records: DataFrame, out: str, model: str = MPNET) -> Da
 
     Returns, read back, ``output, n_members, n_null_embeddings`` per archive.
     """
-    from shardline.operators.records import file_salt, latest_records
-
     spark = records.sparkSession
     current = latest_records(records.filter(F.col("model") == model))
     ordered = current.withColumn("member_idx", F.lit(0).cast("bigint"))

@@ -15,16 +15,17 @@ session setting ``shardline.encoder`` (default ``multi-qa-mpnet-base-dot-v1``).
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardline.operators import classify, folders, ivf, lines, members, records, search, tfidf, timings
+from shardline.operators import classify, folders, hybrid, ivf, lines, members, records, search, tfidf, timings
 from shardline.operators.embed import embed_text as _embed_text
 from shardline.operators.embed import token_counts, token_limit
 from shardline.operators.encoders import MPNET
 from shardline.plans import embed_jobs, prepare
-from shardline.session import work_dir
+from shardline.session import materialize, work_dir
 from shardline.sources import listing
 
 ENCODER_SETTING = "shardline.encoder"
@@ -223,6 +224,22 @@ def rerun_vector_drift(spark, tables_dir):
     return records.rerun_vector_drift(load(spark, tables_dir, "doc_embeddings"))
 
 
+def embed_passages(spark, tables_dir):
+    """A vector for every passage of every document, long ones included."""
+    return embed_jobs.embed_passages(
+        load(spark, tables_dir, "shard_members"), work_dir(spark, "passages"), encoder(spark),
+        report_path=work_dir(spark, "failed"),
+    )
+
+
+def refresh_embeddings(spark, tables_dir):
+    """Embeddings of shards prepared again, encoding only the texts that are new."""
+    return embed_jobs.refresh_embeddings(
+        load(spark, tables_dir, "shard_members"), load(spark, tables_dir, "embedding_members"),
+        work_dir(spark, "embeddings"), encoder(spark), report_path=work_dir(spark, "failed"),
+    )
+
+
 def write_embeddings(spark, tables_dir):
     return embed_jobs.write_embeddings(load(spark, tables_dir, "doc_embeddings"), work_dir(spark, "embeddings"))
 
@@ -255,6 +272,12 @@ def exact_knn_search(spark, tables_dir):
     return search.exact_knn_search(_corpus(spark, tables_dir), _requests(spark, tables_dir))
 
 
+def hybrid_search(spark, tables_dir):
+    """Requests answered by vectors and keywords at once."""
+    corpus = records.corpus_vectors(load(spark, tables_dir, "doc_embeddings"), keep=("document",))
+    return hybrid.hybrid_search(materialize(corpus), load(spark, tables_dir, "search_requests"))
+
+
 def semantic_search(spark, tables_dir):
     reqs = load(spark, tables_dir, "search_requests").filter(F.col("text").isNotNull())
     encoded = _embed_text(reqs.select("query_id", "text", "k"), "text", encoder(spark))
@@ -270,6 +293,20 @@ def train_index(spark, tables_dir):
     return index.cells()
 
 
+def update_index(spark, tables_dir, cutoff=datetime(2025, 3, 1, tzinfo=timezone.utc)):
+    """An index trained on the vectors written before ``cutoff``, with the later ones added."""
+    written = load(spark, tables_dir, "doc_embeddings")
+    before, later = (
+        records.corpus_vectors(written.where(part), keep=("written_at",))
+        for part in (F.col("written_at") < F.lit(cutoff), F.col("written_at") >= F.lit(cutoff))
+    )
+    if before.isEmpty():
+        return spark.createDataFrame([], "shard string, key string, written_at timestamp, added boolean, cell int, centroid array<float>")
+    index = ivf.train_index(before, path=work_dir(spark, "index")).add(later, work_dir(spark, "index"))
+    versions = index.assignments.select("shard", "key", "written_at", (F.col("written_at") >= F.lit(cutoff)).alias("added"))
+    return versions.join(index.cells(), ["shard", "key"])
+
+
 def search_index(spark, tables_dir):
     index = ivf.train_index(_corpus(spark, tables_dir), path=work_dir(spark, "index"))
     return index.search(_requests(spark, tables_dir))
