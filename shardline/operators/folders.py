@@ -83,7 +83,12 @@ def number_articles(lines: DataFrame) -> DataFrame:
     stages. Files are the blocks of :func:`shardline.operators.ordinals.positions`,
     so a folder with a third of all lines is numbered by many tasks.
     """
-    kept = classify_lines(lines).filter(F.col("status") == "ok")
+    return number_kept(classify_lines(lines))
+
+
+def number_kept(classified: DataFrame) -> DataFrame:
+    """:func:`number_articles` for lines that have their ``status`` already."""
+    kept = classified.filter(F.col("status") == "ok")
     numbered = positions(
         kept,
         group_cols=["folder"],

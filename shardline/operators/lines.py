@@ -54,17 +54,18 @@ def malformed_lines(lines: DataFrame, reject_path: str | None = None) -> DataFra
     rows are written there as a Parquet reject table (replacing an earlier one)
     and the table read back is returned.
     """
-    rejects = (
-        classify_lines(lines)
-        .filter(F.col("status").isin("malformed", "not_object"))
-        .select(*LINE_KEY, "status", "line")
-    )
+    rejects = rejected(classify_lines(lines))
     if reject_path is None:
         return rejects
     rejects.write.mode("overwrite").parquet(reject_path)
     return lines.sparkSession.read.parquet(reject_path)
 
 
+def rejected(classified: DataFrame) -> DataFrame:
+    """The unreadable ones of lines that have their ``status`` already."""
+    return classified.filter(F.col("status").isin("malformed", "not_object")).select(*LINE_KEY, "status", "line")
+
+
 def drop_empty_text(lines: DataFrame) -> DataFrame:
     """Lines the preparation stage keeps: ``folder, file, line_no, line``."""
     return classify_lines(lines).filter(F.col("status") == "ok").select(*LINE_KEY, "line")

@@ -49,6 +49,10 @@ EMBEDDED_SCHEMA = (
 )
 
 
+class BadMemberError(ValueError):
+    """A shard that must be embedded whole holds a member that is no document."""
+
+
 def _has_torch() -> bool:
     import importlib.util
 
@@ -196,7 +200,7 @@ def _embed_members(
     failed = spark.read.parquet(report)
     if fail_fast and failed.limit(1).count() > 0:
         first = failed.orderBy("shard").first()
-        raise ValueError(
+        raise BadMemberError(
             f"shard {first['shard']} has a bad member {first['name']} ({first['reason']}); nothing written"
         )
     for row in failed.collect():
@@ -313,13 +317,10 @@ def prepare_and_embed(
     Returns ``shard, key, url, document, embedding`` for the kept articles of
     every shard that decodes; failed shards are written to ``report_path``.
     """
-    from shardline.operators.lines import malformed_lines
     from shardline.plans.prepare import write_document_shards
 
     check_encoder(model_name)
-    if reject_path is not None:
-        malformed_lines(lines, reject_path)
-    write_document_shards(entries, lines, shard_folder)
+    write_document_shards(entries, lines, shard_folder, reject_path=reject_path)
     embedded = embed_corpus(spark, shard_folder, model_name, batch_size, report_path=report_path)
     return embedded.select("shard", "key", "url", "document", "embedding")
 

@@ -13,53 +13,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardline.operators.folders import folder_shards, number_articles
-from shardline.operators.lines import malformed_lines
+from shardline.operators.folders import folder_shards, number_kept
+from shardline.operators.lines import LINE_KEY, classify_lines, rejected
 from shardline.operators.records import file_salt
-from shardline.session import bounded_broadcast, materialize
+from shardline.session import bounded_broadcast, materialize, work_dir
 from shardline.sources.listing import list_files
 from shardline.sources.tar_io import read_tar_members, write_tar_archives
 from shardline.sources.tree import list_tree, nested_folders, read_jsonl_tree
 
 
-def prepare_articles(entries: DataFrame, lines: DataFrame, shards: DataFrame | None = None) -> DataFrame:
-    """Kept articles with their shard: ``shard, folder, article_id, key, payload``.
+def parse_once(lines: DataFrame, reject_path: str | None = None, fields: tuple[str, ...] = ()) -> DataFrame:
+    """Lines with their status and the parse ``fields``, stored so that all later steps share one parse.
 
-    Also carries ``file``, ``line_no`` and the parsed ``url``/``text`` for
-    later stages. ``shards`` (``folder, shard``) defaults to the folders of the
-    listing and the lines.
+    Malformed and non-object lines are written to ``reject_path`` when given.
+    """
+    spark = lines.sparkSession
+    path = work_dir(spark, "lines")
+    parsed = classify_lines(lines).select(*LINE_KEY, "status", "line", *fields)
+    parsed.filter(F.col("status") != "empty_text").write.parquet(path)
+    parsed = spark.read.schema(parsed.schema).parquet(path)
+    if reject_path is not None:
+        rejected(parsed).write.mode("overwrite").parquet(reject_path)
+    return parsed
+
+
+def prepare_articles(parsed: DataFrame, shards: DataFrame) -> DataFrame:
+    """Kept articles of :func:`parse_once` with their ``shard``, ``article_id`` and ``key``.
+
+    ``shards``: ``folder, shard``.
     """
-    articles = number_articles(lines)
-    if shards is None:
-        shards = folder_shards(entries, lines)
     # One row per root folder: broadcast when the listing is small, as it is
     # for any corpus with a sane number of top-level folders.
-    joined = articles.join(bounded_broadcast(shards), "folder")
-    return joined.select(
-        "shard", "folder", "article_id", "key",
-        F.concat(F.col("line"), F.lit("\n")).alias("payload"),
-        "file", "line_no", F.col("j_url").alias("url"), F.col("j_text").alias("text"),
-        F.col("j_url_kind").alias("url_kind"), "line",
-    )
+    return number_kept(parsed).join(bounded_broadcast(shards), "folder")
 
 
 def write_document_shards(
-    entries: DataFrame, lines: DataFrame, out: str, shards: DataFrame | None = None
+    entries: DataFrame, lines: DataFrame, out: str, shards: DataFrame | None = None, reject_path: str | None = None
 ) -> DataFrame:
     """Write one tar per root folder into ``out``; return what was written.
 
     Returns, read back from the archives, ``shard, folder, n_members,
-    payload_bytes``. Rewriting gives byte-identical archives.
+    payload_bytes``. Rewriting gives byte-identical archives. ``shards``
+    (``folder, shard``) defaults to the folders of the listing and the lines.
+    Malformed and non-object lines go to ``reject_path`` when given.
     """
     spark = lines.sparkSession
     if shards is None:
         shards = folder_shards(entries, lines)
     # One row per root folder, used four times below: compute it once.
     shards = materialize(shards)
-    articles = prepare_articles(entries, lines, shards)
+    articles = prepare_articles(parse_once(lines, reject_path), shards)
     members = articles.select(
         F.col("shard").alias("archive"), F.col("key").alias("member"),
-        F.encode(F.col("payload"), "UTF-8").alias("payload"), "article_id",
+        F.encode(F.concat("line", F.lit("\n")), "UTF-8").alias("payload"), "article_id",
     )
     empty = shards.select(
         F.col("shard").alias("archive"), F.lit(None).cast("string").alias("member"),
@@ -119,14 +125,12 @@ def prepare_corpus(
     entries = list_tree(spark, root)
     # Payloads hold each line as it is, a carriage return at its end included.
     lines = read_jsonl_tree(spark, root, keep_returns=True)
-    if reject_path is not None:
-        malformed_lines(lines, reject_path)
     if nested_path is not None:
         nested_folders(entries).write.mode("overwrite").parquet(nested_path)
     # The listing names every folder, empty ones included: no need to scan the
     # lines for folder names.
     shards = folder_shards(entries)
-    write_document_shards(entries, lines, out, shards)
+    write_document_shards(entries, lines, out, shards, reject_path)
     return prepared_articles(spark, out, shards)
 
 
@@ -140,10 +144,9 @@ def prepare_documents_table(
     ``reject_path`` when given.
     """
     spark = lines.sparkSession
-    if reject_path is not None:
-        malformed_lines(lines, reject_path)
-    articles = prepare_articles(entries, lines).select(
-        "shard", "key", "url", "text", "line"
+    parsed = parse_once(lines, reject_path, ("j_url", "j_text"))
+    articles = prepare_articles(parsed, folder_shards(entries, lines)).select(
+        "shard", "key", F.col("j_url").alias("url"), F.col("j_text").alias("text"), "line"
     )
     (articles.repartition("shard", file_salt("key")).write.mode("overwrite").partitionBy("shard").parquet(out))
     return spark.read.schema(articles.schema).parquet(out).select("shard", "key", "url", "text", "line")

@@ -9,6 +9,7 @@ import tarfile
 
 from pyspark.sql import functions as F
 
+from shardline.operators.folders import number_articles
 from shardline.plans import prepare
 from shardline.sources import tar_io, tree
 from shardline.sources.listing import list_files, list_shards
@@ -124,7 +125,7 @@ def test_write_document_shards_round_trip(spark, sf001, tmp_dir):
 def test_prepare_documents_table(spark, sf001, tmp_dir):
     entries, lines = table(spark, sf001, "corpus_entries"), table(spark, sf001, "article_lines")
     out = prepare.prepare_documents_table(entries, lines, f"file://{tmp_dir}/docs", f"file://{tmp_dir}/rej")
-    assert out.count() == prepare.prepare_articles(entries, lines).count()
+    assert out.count() == number_articles(lines).count()
     parts = [p for p in os.listdir(f"{tmp_dir}/docs") if p.startswith("shard=")]
     assert len(parts) == out.select("shard").distinct().count()
     assert out.filter(F.col("key").isNull()).count() == 0
