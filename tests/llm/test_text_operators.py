@@ -157,6 +157,24 @@ def test_site_lines(spark):
     assert got == {i: f"body {i}" for i in range(12)} | {20: "menu", 21: "menu", 22: "menu", 30: "", 31: None, 32: "", 33: "\nother"}
 
 
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    """A document in 1,000 copies, half of them edited, leaves one whole text and no menu."""
+    rng = random.Random(8)
+    article = [words(rng, 40, 5000) for _ in range(6)]
+    texts = []
+    for i in range(1000):
+        lines = [list(line) for line in article]
+        if i % 2:
+            lines[rng.randrange(6)][rng.randrange(40)] = f"x{i}"
+        texts.append("\n".join(["home | news | contact", *map(" ".join, lines)]))
+    bodies = [" ".join(words(rng, 30, 5000)) for _ in range(200)]
+    texts += [f"home | news | contact\n{body}" for body in bodies]
+    cleaned = site_lines.drop_site_lines(frame(spark, texts)).cache()
+    groups = near_duplicates.near_duplicates(cleaned).where("kept").select("doc_id")
+    kept = {r.doc_id: r.text for r in cleaned.join(groups, "doc_id").collect()}
+    assert kept == {0: "\n".join(map(" ".join, article))} | {1000 + i: body for i, body in enumerate(bodies)}
+
+
 def test_resampling_prefers_target_text(spark):
     rng = random.Random(6)
     texts = [" ".join(words(rng, 60) if i % 5 else [f"j{rng.randrange(50)}" for _ in range(60)]) for i in range(400)] + [None, "", " "]
