@@ -35,6 +35,8 @@ from shardline.session import work_dir
 ANCHOR = 100
 #: Parts a range of window starts is split into per pass.
 FANOUT = 8
+#: Bytes whose anchors are found at once; positions in a piece have 22 bits.
+PIECE = 1 << 22
 
 _POSITION_BITS = np.uint64(22)
 _POSITION = np.uint64((1 << 22) - 1)
@@ -71,16 +73,19 @@ def _union(first, last, at, begin, end, length):
     return lo, hi, th.mix((at - lo).astype(np.uint64) * np.uint64(65_537) + (hi - lo).astype(np.uint64))
 
 
-def _first_digit(length: int, anchor: int):
+def _first_digit(length: int, anchor: int, piece_bytes: int):
     def run(batches):
         for batch in batches:
             ids = batch.column("id").to_numpy()
             for row, data, offsets in th.text_chunks(batch.column("text")):
                 text_end = np.repeat(offsets[1:], np.diff(offsets))
-                step = (1 << 22) - length
+                step, found = piece_bytes - length, -1
                 for base in range(0, max(len(data), 1), step):
                     piece = data[base : base + step + length - 1]
                     at = _anchors(piece, text_end[base : base + len(piece)] - base, length, anchor) + base
+                    # Windows on both sides of a border between pieces can share an anchor.
+                    at = at[at > found]
+                    found = int(at[-1]) if len(at) else found
                     doc = np.searchsorted(offsets, at, side="right") - 1
                     lo, hi, place = _union(at + anchor - length, at, at, offsets[doc], offsets[doc + 1], length)
                     yield pa.RecordBatch.from_arrays(
@@ -177,7 +182,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     texts = spark.table(name)
 
-    anchors = stored(texts.mapInArrow(_first_digit(length, ANCHOR), "id long, at long, core long, whole long"), "anchors")
+    anchors = stored(texts.mapInArrow(_first_digit(length, ANCHOR, PIECE), "id long, at long, core long, whole long"), "anchors")
     accepted = []
     rows = anchors.withColumns({"first": F.lit(ANCHOR - length).cast("long"), "last": F.lit(0).cast("long")})
     size = length - ANCHOR + 1

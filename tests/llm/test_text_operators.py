@@ -71,11 +71,15 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, block):
     assert near_duplicates.near_duplicates(frame(spark, texts).limit(0)).count() == 0
 
 
-def test_repeated_spans_match_all_windows(spark):
+@pytest.mark.parametrize("piece", [None, 400])
+def test_repeated_spans_match_all_windows(spark, monkeypatch, piece):
+    if piece:  # cut every text into small pieces, as a very long one would be
+        monkeypatch.setattr(repeated_spans, "PIECE", piece)
     rng, length = random.Random(2), 150
     shared = " ".join(words(rng, 120))
     texts = [None, "", "short", "é" * 400, shared, shared[:149], shared[:150], "x" + shared[37:410] + "y" + shared[200:420]]
     texts += [" ".join(words(rng, 30)) + shared[a : a + n] + " ".join(words(rng, 30)) for a, n in ((0, 149), (5, 151), (90, 300))]
+    texts.append(" ".join(words(rng, 600, 9000)))
     data = [(t or "").encode() for t in texts]
     seen: dict[bytes, int] = {}
     for d in data:
