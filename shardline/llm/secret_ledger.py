@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardline.llm.grouping import stored
@@ -53,23 +53,21 @@ def _scan(batches):
         )
 
 
-def identify(versions: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(id, blob)``: the content address of every version; null texts count as empty."""
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    return versions.select(F.col(id_col).alias("id"), F.sha2(text.cast("binary"), 256).alias("blob"))
+def _blob(text_col: str) -> Column:
+    """The content address of a version; null texts count as empty."""
+    return F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary"), 256).alias("blob")
 
 
-def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, text_col: str = "text") -> DataFrame:
     """New ledger rows ``(blob, rules, findings)`` for blobs not yet scanned under these rules.
 
-    Append the result to the ledger. ``id_col`` must identify a version; one
-    version of each unseen blob is read. Other columns are ignored.
+    Append the result to the ledger. Every unseen blob is scanned once, whatever
+    the ids of its versions are. Other columns are ignored.
     """
-    first = identify(versions, id_col, text_col).groupBy("blob").agg(F.min("id").alias("id"))
+    texts = versions.select(_blob(text_col), F.col(text_col).cast("string").alias("text")).dropDuplicates(["blob"])
     if ledger is not None:
-        first = first.join(ledger.where(F.col("rules") == RULES_VERSION), "blob", "left_anti")
-    texts = versions.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    return texts.join(first.hint("shuffle_hash"), "id").select("blob", "text").mapInArrow(_scan, ENTRY)
+        texts = texts.join(ledger.where(F.col("rules") == RULES_VERSION), "blob", "left_anti")
+    return texts.mapInArrow(_scan, ENTRY)
 
 
 def findings(versions: DataFrame, ledger: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -77,8 +75,8 @@ def findings(versions: DataFrame, ledger: DataFrame, id_col: str = "doc_id", tex
     known = ledger.where(F.col("rules") == RULES_VERSION).where(F.size("findings") > 0).select("blob", "findings")
     none = F.array().cast("array<struct<kind: string, start: int, end: int>>")
     return (
-        identify(versions, id_col, text_col).join(known, "blob", "left")
-        .select(F.col("id").alias(id_col), "blob", F.coalesce("findings", none).alias("findings"))
+        versions.select(F.col(id_col), _blob(text_col)).join(known, "blob", "left")
+        .select(id_col, "blob", F.coalesce("findings", none).alias("findings"))
     )
 
 

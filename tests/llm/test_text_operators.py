@@ -133,6 +133,16 @@ def test_secrets_are_scanned_once(spark):
     assert secret_ledger.scan_unseen(docs, ledger.withColumn("rules", F.lit(0))).count() == 4
 
 
+def test_secrets_of_rows_without_id_or_in_two_copies(spark):
+    # Invented credentials.
+    rows = [(None, "token=abcdef1"), (1, "token=abcdef2"), (1, "token=abcdef2"), (1, "token=abcdef3"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    ledger = secret_ledger.scan_unseen(docs).cache()
+    assert ledger.count() == ledger.select("blob").distinct().count() == 4
+    found = [(r.doc_id, len(r.findings)) for r in secret_ledger.findings(docs, ledger).collect()]
+    assert sorted(found, key=str) == [(1, 1), (1, 1), (1, 1), (None, 0), (None, 1)]
+
+
 def test_leaks_need_question_and_answer(spark):
     rng = random.Random(4)
     items = [(i, " ".join(words(rng, 20, 5000)) + ". " + " ".join(words(rng, 8, 5000)) + ".") for i in range(30)]
