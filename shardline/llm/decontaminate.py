@@ -55,9 +55,10 @@ class ItemIndex:
         self.ids = np.array([i for i, _ in items], np.int64)
         self.parts = []
         for (_, text), lo, hi in zip(items, first[:-1], first[1:]):
-            # The answer is the last sentence, or the last quarter of a text of one sentence.
+            # The answer is the last sentence with a word, or the last quarter of a text of one sentence.
             cut = [m.end() for m in re.finditer(r"[.!?\n]+\s+(?=\S)", text)]
-            answer = len(_term_hashes(pa.array([text[cut[-1] :]]))[0]) if cut else max(1, (hi - lo) // 4)
+            sizes = (len(_term_hashes(pa.array([text[at:]]))[0]) for at in reversed(cut))
+            answer = next((n for n in sizes if n), max(1, (hi - lo) // 4))
             words = terms[lo:hi]
             self.parts.append((_runs(words[: max(len(words) - answer, 1)], width), _runs(words[len(words) - answer :], width)))
         item = np.repeat(np.arange(len(items)), lengths)

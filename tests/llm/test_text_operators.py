@@ -155,6 +155,15 @@ def test_leaks_need_question_and_answer(spark):
     assert none.count() == 0
 
 
+@pytest.mark.parametrize("end", ["\n    )", ". !!", ". :)\n  }\n  }"])
+def test_items_may_end_without_a_word(end):
+    rng = random.Random(9)
+    question, answer, single = (" ".join(words(rng, n, 5000)) for n in (20, 8, 20))
+    index = decontaminate.ItemIndex([(1, f"{question}. {answer}{end}"), (2, f"{single}{end}")], 0.5, 5)
+    found = index.leaks(pa.array([f"{question}. {answer}{end}", f"{single}{end}", question]))
+    assert [[x["item_id"] for x in row] for row in found] == [[1], [2], []]
+
+
 def test_block_bounds_lose_no_item():
     rng = random.Random(5)
     items = [(i, " ".join(words(rng, 25, 300))) for i in range(40)]
