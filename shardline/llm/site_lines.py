@@ -18,8 +18,8 @@ from shardline.llm.grouping import stored
 
 #: A line is dropped where more than this share of a site's pages carry it ...
 MAX_SHARE = 0.02
-#: ... and at least this many pages do, so small sites do not lose their copies.
-MIN_PAGES = 10
+#: ... and at least this many pages do: two pages with one line are no pattern yet.
+MIN_PAGES = 3
 #: A page with a smaller share of text of its own is a copy of others.
 OWN_SHARE = 0.1
 #: Share of the pages with a line, at least, that must have text of their own.

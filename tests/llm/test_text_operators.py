@@ -180,6 +180,12 @@ def test_site_lines(spark):
     assert got == {i: f"body {i}" for i in range(12)} | {20: "menu", 21: "menu", 22: "menu", 30: "", 31: None, 32: "", 33: "\nother"}
 
 
+def test_menus_of_small_sites_go(spark):
+    rows = [(10 * site + i, f"menu {site}\nbody {site} {i}", f"site {site}") for site in range(2, 10) for i in range(site)]
+    got = {r.doc_id: r.text for r in site_lines.drop_site_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {i: text if i < 30 else text.split("\n")[1] for i, text, _ in rows}
+
+
 def test_copies_of_a_page_are_no_boilerplate(spark):
     """A document in 1,000 copies, half of them edited, leaves one whole text and no menu."""
     rng = random.Random(8)
