@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardline.session import checkpoint_root, work_dir
@@ -29,6 +29,28 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, group: str, order: list[Column | str], name: str) -> DataFrame:
+    """Add ``at``, the position of each row in its group from 0, and ``of``, the group's rows.
+
+    Rows are dealt by ranges of group and order, so a group of any size spreads over
+    many tasks; only the row counts per group and range are added up in order.
+    Groups must not be null. The rows are written once, so positions never change
+    when a lost task runs again.
+    """
+    dealt = df.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    # The id counts the sorted rows of a task and holds the task's number in its upper bits.
+    dealt = stored(dealt.withColumn("_row", F.monotonically_increasing_id()), name)
+    task = F.shiftright("_row", 33)
+    counts = dealt.groupBy(group, task.alias("_task")).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    whole = Window.partitionBy(group)
+    before = whole.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select(group, "_task", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"), F.sum("_n").over(whole).alias("of"))
+    return (
+        dealt.withColumn("_task", task).join(counts, [group, "_task"])
+        .withColumn("at", F.col("_row") + F.col("_shift")).drop("_row", "_task", "_shift")
+    )
+
+
 def paired_blocks(df: DataFrame, key: str, row_id: str, weight: Column, limit: int) -> DataFrame:
     """Rows of every group of two or more, addressed to tasks of bounded size.
 
