@@ -4,6 +4,7 @@ Input is a ``lines`` table ``folder, file, line_no, line`` such as
 :func:`shardline.sources.tree.read_jsonl_tree` returns. Every line gets exactly
 one status:
 
+* ``bad_utf8``: the bytes are not valid UTF-8 (only for input with their ``raw`` column);
 * ``malformed``: not exactly one JSON value (blank, truncated, single-quoted,
   trailing text, two values, a byte-order mark);
 * ``not_object``: one JSON value that is not an object;
@@ -22,6 +23,8 @@ from shardline.functions import jsonline
 from shardline.session import apply_json_conf, spread
 
 LINE_KEY = ["folder", "file", "line_no"]
+#: Columns that hold a line whose bytes are not text.
+BAD_BYTES = ["bad_at", "raw"]
 
 
 def parse_json_lines(lines: DataFrame) -> DataFrame:
@@ -33,7 +36,7 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
     parsed = classify_lines(lines)
     return parsed.select(
         *LINE_KEY,
-        jsonline.line_status().alias("status"),
+        "status",
         F.col("j_url").alias("url"),
         F.col("j_text").alias("text"),
     )
@@ -44,7 +47,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     apply_json_conf(lines.sparkSession)
     # Spread by file: the per-file numbering window reuses this partitioning.
     parsed = jsonline.with_json_fields(spread(lines, "folder", "file"), "line")
-    return parsed.withColumn("status", jsonline.line_status())
+    status = jsonline.line_status()
+    if "raw" in lines.columns:
+        status = F.when(F.col("raw").isNotNull(), F.lit("bad_utf8")).otherwise(status)
+    return parsed.withColumn("status", status)
 
 
 def malformed_lines(lines: DataFrame, reject_path: str | None = None) -> DataFrame:
@@ -62,8 +68,12 @@ def malformed_lines(lines: DataFrame, reject_path: str | None = None) -> DataFra
 
 
 def rejected(classified: DataFrame) -> DataFrame:
-    """The unreadable ones of lines that have their ``status`` already."""
-    return classified.filter(F.col("status").isin("malformed", "not_object")).select(*LINE_KEY, "status", "line")
+    """The unreadable ones of lines that have their ``status`` already.
+
+    Bytes that are not valid UTF-8 stay in ``raw``, with the place of the first bad one.
+    """
+    place = [c for c in BAD_BYTES if c in classified.columns]
+    return classified.filter(F.col("status").isin("malformed", "not_object", "bad_utf8")).select(*LINE_KEY, "status", "line", *place)
 
 
 def drop_empty_text(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardline.operators.folders import folder_shards, number_kept
-from shardline.operators.lines import LINE_KEY, classify_lines, rejected
+from shardline.operators.lines import BAD_BYTES, LINE_KEY, classify_lines, rejected
 from shardline.operators.records import file_salt
 from shardline.session import bounded_broadcast, materialize, work_dir
 from shardline.sources.listing import list_files
@@ -25,11 +25,12 @@ from shardline.sources.tree import list_tree, nested_folders, read_jsonl_tree
 def parse_once(lines: DataFrame, reject_path: str | None = None, fields: tuple[str, ...] = ()) -> DataFrame:
     """Lines with their status and the parse ``fields``, stored so that all later steps share one parse.
 
-    Malformed and non-object lines are written to ``reject_path`` when given.
+    Lines that are not UTF-8, malformed or no objects are written to ``reject_path`` when given.
     """
     spark = lines.sparkSession
     path = work_dir(spark, "lines")
-    parsed = classify_lines(lines).select(*LINE_KEY, "status", "line", *fields)
+    place = [c for c in BAD_BYTES if c in lines.columns]
+    parsed = classify_lines(lines).select(*LINE_KEY, "status", "line", *place, *fields)
     parsed.filter(F.col("status") != "empty_text").write.parquet(path)
     parsed = spark.read.schema(parsed.schema).parquet(path)
     if reject_path is not None:
@@ -117,8 +118,8 @@ def prepare_corpus(
     """Prepare the tree at ``root`` into document shards in ``out``.
 
     Lists the tree, reads every file of every root folder (files at the root and
-    nested folders are not read), writes malformed and non-object lines to
-    ``reject_path`` and nested folders to ``nested_path`` when given, writes one
+    nested folders are not read), writes lines that are not UTF-8, malformed or no
+    objects to ``reject_path`` and nested folders to ``nested_path`` when given, writes one
     archive per root folder (a rerun overwrites them) and returns the articles
     read back from the archives.
     """

@@ -58,6 +58,26 @@ def test_line_numbers_exact_across_splits(spark, tmp_dir):
     assert sorted((r.line_no, r.line) for r in rows) == [(i + 1, s) for i, s in enumerate(lines)]
 
 
+def test_invalid_bytes_are_quarantined(spark, tmp_dir):
+    # Made-up lines in an old encoding, a cut-off character and a lone surrogate among good ones.
+    root, rejects = os.path.join(tmp_dir, "tree"), os.path.join(tmp_dir, "rejects")
+    good = '{"url":"u","text":"café \u2028 e\u0301"}'.encode()
+    data = [good, b'{"text":"caf\xe9"}', b"\xef\xbb\xbf{}", b'{"text":"\xe2\x82"}\r', good + b"\r", b"\xed\xa0\x80", b""]
+    _write(f"{root}/A/wiki_0", b"\n".join(data) + b"\n")
+    bad = {2: 12, 4: 9, 6: 0}
+    for size in (7, 40, tree.RANGE_BYTES):
+        rows = tree.read_jsonl_tree(spark, root, keep_returns=True, range_bytes=size).orderBy("line_no").collect()
+        assert [bytes(r.raw) if r.line is None else r.line.encode() for r in rows] == data
+        assert {r.line_no: r.bad_at for r in rows if r.raw is not None} == bad
+    assert tree.quarantine_bad_utf8(spark, root, rejects).where("raw IS NULL").count() == 4
+    assert {(r.line_no, r.bad_at, bytes(r.raw)) for r in spark.read.parquet(rejects).collect()} == {(n, at, data[n - 1]) for n, at in bad.items()}
+
+    kept = prepare.prepare_corpus(spark, root, os.path.join(tmp_dir, "out"), reject_path=f"{rejects}-all")
+    assert sorted((r.article_id, r.payload.encode()) for r in kept.collect()) == [(0, good + b"\n"), (1, good + b"\r\n")]
+    found = {(r.line_no, r.status) for r in spark.read.parquet(f"{rejects}-all").collect()}
+    assert found == {(2, "bad_utf8"), (3, "malformed"), (4, "bad_utf8"), (6, "bad_utf8"), (7, "malformed")}
+
+
 def _make_tar(path, members):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with tarfile.open(path, "w") as tar:
