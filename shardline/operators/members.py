@@ -25,8 +25,31 @@ def classify_members(members: DataFrame) -> DataFrame:
     ``reason`` is null for a document, else the first failure of: bad_utf8,
     bad_json, not_object, no_url, bad_url, no_text, bad_text.
     """
+    return _classify(members.filter(F.col("kind") == "file"))
+
+
+def decoded_members(members: DataFrame) -> DataFrame:
+    """Every member, parsed once: ``shard, member_idx, kind, name, reason, url, document``.
+
+    Store the result where counts, reports and documents are all wanted.
+    ``reason`` is null for documents and for members that are no files.
+    """
+    is_file = F.col("kind") == "file"
+    return _classify(members).select(
+        "shard", "member_idx", "kind", "name", F.when(is_file, F.col("reason")).alias("reason"),
+        F.when(is_file, F.col("j_url")).alias("url"), F.when(is_file, F.col("j_text")).alias("document"),
+    )
+
+
+def first_bad_members(decoded: DataFrame) -> DataFrame:
+    """The first member of each shard that could not be decoded: ``shard, member_idx, name, reason``."""
+    first = decoded.where("reason IS NOT NULL").groupBy("shard").agg(F.min(F.struct("member_idx", "name", "reason")).alias("m"))
+    return first.select("shard", "m.member_idx", "m.name", "m.reason")
+
+
+def _classify(members: DataFrame) -> DataFrame:
     apply_json_conf(members.sparkSession)
-    files = spread(members.filter(F.col("kind") == "file"), "shard", "member_idx")
+    files = spread(members, "shard", "member_idx")
     decoded = files.withColumn("payload", F.coalesce(F.col("content"), F.lit(b"")).cast("string"))
     utf8 = F.is_valid_utf8(F.col("payload"))
     decoded = decoded.withColumn("utf8_ok", utf8).withColumn(

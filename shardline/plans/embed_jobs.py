@@ -33,12 +33,13 @@ from shardline.functions.naming import (
 from shardline.functions.passages import PASSAGE_WORDS, passages
 from shardline.functions.vectors import all_finite
 from shardline.operators.archive_check import archive_faults
-from shardline.operators.embed import DEFAULT_BATCH_SIZE, batch_timings, embed_in_batches, embed_text
+from shardline.operators.embed import DEFAULT_BATCH_SIZE, embed_in_batches, embed_text
 from shardline.operators.encoders import MPNET, check_encoder
-from shardline.operators.members import decode_documents, shard_counts
+from shardline.operators.members import decode_documents, decoded_members, first_bad_members, shard_counts
 from shardline.operators.records import file_salt, latest_records
-from shardline.session import work_dir
-from shardline.sources.fs import exists
+from shardline.operators.timings import embedding_progress, read_run_log
+from shardline.session import materialize, work_dir
+from shardline.sources.fs import exists, make_folder
 from shardline.sources.listing import list_files, list_shards, pending_shards
 from shardline.sources.tar_io import read_tar_members, write_tar_archives
 
@@ -182,43 +183,53 @@ def _embed_members(
 ) -> DataFrame:
     """Read, decode, embed and write the given shards; returns the embedded rows.
 
-    Per-batch encoder timings are appended to ``metrics_path`` (a run log in
-    the layout of the throughput reports) when given, else kept in the work
-    folder.
+    Every finished batch is logged to ``metrics_path`` (else the work folder)
+    while the run goes on; :func:`run_progress` reports from there.
     """
-    members = read_tar_members(shards)
     work = work_dir(spark, "embed")
-    # Materialise the members once: decoding, reporting and counts reuse them.
-    members_path = f"{work}/members"
-    members.write.mode("overwrite").parquet(members_path)
-    members = spark.read.parquet(members_path)
-    for row in shard_counts(shards, members, batch_size).collect():
+    # Parsed and stored once: counts, reports and the encoder all read this table.
+    decoded = decoded_members(read_tar_members(shards))
+    decoded.write.parquet(f"{work}/members")
+    decoded = spark.read.schema(decoded.schema).parquet(f"{work}/members")
+    counts = materialize(shard_counts(shards, decoded, batch_size))
+    for row in counts.toLocalIterator():
         log.info("shard %s: %d members, %d documents, %d batches",
                  row["shard"], row["n_members"], row["n_documents"], row["n_batches"])
     report = report_path or f"{work}/failed"
-    docs = decode_documents(members, "fail", report)
+    first_bad_members(decoded).write.mode("overwrite").parquet(report)
     failed = spark.read.parquet(report)
     if fail_fast and failed.limit(1).count() > 0:
         first = failed.orderBy("shard").first()
         raise BadMemberError(
             f"shard {first['shard']} has a bad member {first['name']} ({first['reason']}); nothing written"
         )
-    for row in failed.collect():
+    for row in failed.toLocalIterator():
         log.warning("shard %s failed at member %s (%s)", row["shard"], row["name"], row["reason"])
-    # Batches are the encoder's unit of work and the shuffle's grouping key, so
-    # one large shard spreads over the cluster batch by batch.
-    embedded = embed_in_batches(docs, "document", model_name, batch_size, half)
-    embedded_path = f"{work}/embedded"
-    embedded.write.mode("overwrite").parquet(embedded_path)
-    raw = spark.read.parquet(embedded_path)
-    timings = batch_timings(raw, run_id or os.path.basename(work), batch_size)
-    timings.write.mode("append" if metrics_path else "overwrite").parquet(metrics_path or f"{work}/batch_timings")
-    stored = raw.select("shard", "member_idx", "key", "url", "document", "embedding")
-    ok_shards = shards.select("shard").join(failed.select("shard"), "shard", "left_anti")
-    write_embedding_archives(stored, out_folder, ok_shards)
+    ok_shards = counts.join(failed.select("shard"), "shard", "left_anti")
+    docs = decoded.where("kind = 'file'").join(failed.select("shard"), "shard", "left_anti").select(
+        "shard", "member_idx", F.col("name").alias("key"), "url", "document"
+    )
+    log_path = metrics_path or f"{work}/batch_timings"
+    make_folder(log_path)
+    embedded = embed_in_batches(docs, ok_shards, log_path, run_id or os.path.basename(work), "document", model_name, batch_size, half)
+    embedded = embedded.drop("batch_idx")
+    embedded.write.parquet(f"{work}/embedded")
+    stored = spark.read.schema(embedded.schema).parquet(f"{work}/embedded")
+    write_embedding_archives(stored, out_folder, ok_shards.select("shard"))
+    for row in ok_shards.toLocalIterator():
+        log.info("shard %s done: %d members, %d batches", row["shard"], row["n_members"], row["n_batches"])
     return stored
 
 
+def run_progress(spark: SparkSession, metrics_path: str) -> DataFrame:
+    """Rate, time left and percent done at every 20th batch of the runs logged in ``metrics_path``.
+
+    Works at any time, from a second session too, while the run is going on. See
+    :func:`shardline.operators.timings.embedding_progress`.
+    """
+    return embedding_progress(read_run_log(spark, metrics_path))
+
+
 def embed_shards(
     spark: SparkSession,
     shards: DataFrame,
@@ -248,7 +259,8 @@ def embed_corpus(
 
     Returns ``shard, member_idx, key, url, document, embedding`` for every
     document of every successful shard. The encoder name is checked before
-    anything is read. Batch timings go to ``metrics_path`` under ``run_id``.
+    anything is read. Finished batches are logged to ``metrics_path`` as the run
+    goes on, each shard under ``<run_id>/<shard>``.
     """
     check_encoder(model_name)
     out_folder = out_folder or local_output_folder(folder)

@@ -33,6 +33,11 @@ def exists(uri: str) -> bool:
     return f.get_file_info(p).type == pafs.FileType.File
 
 
+def make_folder(uri: str) -> None:
+    f, p = filesystem(uri)
+    f.create_dir(p, recursive=True)
+
+
 def spark_uri(uri: str) -> str:
     """The form Spark reports for a path: ``file:/x`` for local files."""
     if uri.startswith("file:///"):

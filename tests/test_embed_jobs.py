@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import threading
+from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from shardline.operators import members as M
@@ -44,6 +47,47 @@ def test_embed_corpus_outputs_and_run_log(spark, sf001, tmp_dir):
     assert timings.run_summary(log, members).filter("complete").count() == len(ok)
 
 
+def test_progress_can_be_read_before_the_run_ends(spark, tmp_dir):
+    # Made-up documents, long enough for the run to take some seconds.
+    folder, runs = os.path.join(tmp_dir, "shards"), os.path.join(tmp_dir, "runs")
+    text = " ".join(f"word{i}" for i in range(3000))
+    rows = [("data-1.tar", f"a_{i}.txt", f'{{"url":null,"text":"{i} {text}"}}'.encode(), "file", i) for i in range(1290)]
+    rows += [("data-1.tar", "folder", None, "dir", 1290), ("data-2.tar", "b_0.txt", b'{"url":"u","text":""}', "file", 0)]
+    write_tar_archives(spark.createDataFrame(rows, "archive string, member string, payload binary, kind string, member_idx long"), folder, ["member_idx"])
+    os.makedirs(runs)
+    job = threading.Thread(target=embed_jobs.embed_corpus, args=(spark, folder, HASH64, 2), kwargs={"metrics_path": runs, "run_id": "r"})
+    job.start()
+    early: list = []
+    while job.is_alive() and not early:
+        early = embed_jobs.run_progress(spark, runs).collect()
+        running = job.is_alive()
+    job.join()
+    assert early and running
+    final = embed_jobs.run_progress(spark, runs).orderBy("batch_idx").collect()
+    assert set(early) <= set(final)
+    assert [r.batch_idx for r in final] == list(range(20, 645, 20)) and {r.shard for r in final} == {"data-1.tar"}
+    log = {r.batch_idx: 2 / r.seconds for r in timings.read_run_log(spark, runs).where("shard = 'data-1.tar'").collect()}
+    assert sorted(log) == list(range(645))
+    for before, r in zip([None, *final], final):
+        rates = [log[b] for b in range(3, r.batch_idx + 1)]
+        assert r.mean_rate == pytest.approx(sum(rates) / len(rates)) and r.mean_rate > 0
+        assert (r.processed, r.total) == (2 * r.batch_idx + 2, 1291)
+        assert r.percent_done == pytest.approx(100 * r.processed / 1291)
+        assert r.seconds_left == pytest.approx((1291 - r.processed) / r.mean_rate)
+        assert before is None or before.logged_at <= r.logged_at
+
+
+def test_progress_waits_for_earlier_batches(spark):
+    at = datetime(2025, 1, 6)
+    # Batch 7 comes last: what follows it is not reported before.
+    row = lambda b: ("r", "s", 4, b, 4, 2.0, at + timedelta(seconds=(b * 37) % 50), 200)
+    log = [row(b) for b in range(45)]
+    report = lambda rows: [(r.batch_idx, r.mean_rate) for r in timings.embedding_progress(spark.createDataFrame(rows, timings.RUN_LOG)).orderBy("batch_idx").collect()]
+    assert report([r for r in log if r[3] != 7]) == []
+    assert report([r for r in log if r[3] != 30]) == [(20, 2.0)]
+    assert report(log + log[:3]) == [(20, 2.0), (40, 2.0)]
+
+
 def test_resume_leaves_done_outputs_and_restarts_cleanly(spark, sf001, tmp_dir):
     folder = os.path.join(tmp_dir, "shards")
     _stage(spark, sf001, folder)
