@@ -36,10 +36,11 @@ from shardline.operators.archive_check import archive_faults
 from shardline.operators.embed import DEFAULT_BATCH_SIZE, embed_in_batches, embed_text
 from shardline.operators.encoders import MPNET, check_encoder
 from shardline.operators.members import decode_documents, decoded_members, first_bad_members, shard_counts
+from shardline.operators.passage_search import search_passages
 from shardline.operators.records import file_salt, latest_records
 from shardline.operators.timings import embedding_progress, read_run_log
 from shardline.session import materialize, work_dir
-from shardline.sources.fs import exists, make_folder
+from shardline.sources.fs import exists, make_folder, mark
 from shardline.sources.listing import list_files, list_shards, pending_shards
 from shardline.sources.tar_io import read_tar_members, write_tar_archives
 
@@ -50,6 +51,9 @@ EMBEDDED_SCHEMA = (
 )
 
 
+PASSAGE_SCHEMA = "shard string, member_idx bigint, key string, passage_no int, passage string, embedding array<float>"
+
+
 class BadMemberError(ValueError):
     """A shard that must be embedded whole holds a member that is no document."""
 
@@ -366,6 +370,27 @@ def embed_passages(
     return members.sparkSession.read.schema(rows.schema).parquet(out).select(*rows.columns)
 
 
+def passage_search(
+    members: DataFrame, requests: DataFrame, passages_path: str, model_name: str = MPNET, words: int = PASSAGE_WORDS, report_path: str | None = None
+) -> DataFrame:
+    """Answer questions (``query_id, text, k``) from the best passages of long documents.
+
+    The passage vectors stay below ``passages_path``, apart for every encoder and
+    passage length. Where they are complete, ``members`` is not read and only the
+    questions are encoded; give a new folder after the shards changed. See
+    :func:`shardline.operators.passage_search.search_passages`.
+    """
+    check_encoder(model_name)
+    spark = members.sparkSession
+    path = f"{passages_path}/{model_name}-{words}"
+    if exists(f"{path}/_COMPLETE"):
+        stored = spark.read.schema(PASSAGE_SCHEMA).parquet(path)
+    else:
+        stored = embed_passages(members, path, model_name, words, report_path)
+        mark(f"{path}/_COMPLETE")
+    return search_passages(stored, embed_text(requests.where("text IS NOT NULL"), "text", model_name))
+
+
 def refresh_embeddings(
     members: DataFrame, records: DataFrame, out_folder: str, model_name: str = MPNET, width: int = 64, report_path: str | None = None
 ) -> DataFrame:

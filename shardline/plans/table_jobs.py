@@ -232,6 +232,14 @@ def embed_passages(spark, tables_dir):
     )
 
 
+def passage_search(spark, tables_dir):
+    """Questions answered with the documents whose best passage matches."""
+    return embed_jobs.passage_search(
+        load(spark, tables_dir, "shard_members"), load(spark, tables_dir, "search_requests").select("query_id", "text", "k"),
+        work_dir(spark, "passages"), encoder(spark), report_path=work_dir(spark, "failed"),
+    )
+
+
 def refresh_embeddings(spark, tables_dir):
     """Embeddings of shards prepared again, encoding only the texts that are new."""
     return embed_jobs.refresh_embeddings(

@@ -33,6 +33,13 @@ def exists(uri: str) -> bool:
     return f.get_file_info(p).type == pafs.FileType.File
 
 
+def mark(uri: str) -> None:
+    """Write an empty file."""
+    f, p = filesystem(uri)
+    with f.open_output_stream(p):
+        pass
+
+
 def make_folder(uri: str) -> None:
     f, p = filesystem(uri)
     f.create_dir(p, recursive=True)
