@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardline.functions.vectors import all_finite, dot, has_nan, max_abs_diff, norm
+from shardline.session import gathered
 
 DEFAULT_MODEL = "multi-qa-mpnet-base-dot-v1"
 RECORD_COLS = ["shard", "key", "url", "document", "embedding", "model", "written_at"]
@@ -45,16 +46,11 @@ def upsert_latest(records: DataFrame, table_path: str) -> DataFrame:
         merged = merged.unionByName(existing.join(touched, "shard", "left_semi").select(*RECORD_COLS))
     # Cut lineage so the partitions being read can be replaced.
     current = latest_records(merged).checkpoint(eager=True)
-    (current.repartition("shard", file_salt("key")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (gathered(current, "shard").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("shard").parquet(table_path))
     return spark.read.schema(current.schema).parquet(table_path).select(*RECORD_COLS)
 
 
-def file_salt(key: str, files: int = 8) -> F.Column:
-    """Spreads the rows of one shard over at most ``files`` tasks, and so files."""
-    return F.pmod(F.xxhash64(key), F.lit(files))
-
-
 def _read_existing(spark: SparkSession, path: str, schema):
     try:
         spark.read.parquet(path)

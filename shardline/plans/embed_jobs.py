@@ -37,9 +37,9 @@ from shardline.operators.embed import DEFAULT_BATCH_SIZE, embed_in_batches, embe
 from shardline.operators.encoders import MPNET, check_encoder
 from shardline.operators.members import decode_documents, decoded_members, first_bad_members, shard_counts
 from shardline.operators.passage_search import search_passages
-from shardline.operators.records import file_salt, latest_records
+from shardline.operators.records import latest_records
 from shardline.operators.timings import embedding_progress, read_run_log
-from shardline.session import materialize, work_dir
+from shardline.session import gathered, materialize, work_dir
 from shardline.sources.fs import exists, make_folder, mark
 from shardline.sources.listing import list_files, list_shards, pending_shards
 from shardline.sources.tar_io import read_tar_members, write_tar_archives
@@ -366,7 +366,7 @@ def embed_passages(
     cut = docs.select("shard", "member_idx", "key", F.posexplode(passages(F.col("document"), words)).alias("passage_no", "passage"))
     rows = embed_text(cut, "passage", model_name)
     # Encoded where they lie; only the output is gathered, into a few files per shard.
-    rows.repartition("shard", file_salt("passage")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(out)
+    gathered(rows, "shard").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(out)
     return members.sparkSession.read.schema(rows.schema).parquet(out).select(*rows.columns)
 
 
@@ -438,7 +438,7 @@ def write_embeddings(records: DataFrame, out: str, model: str = MPNET) -> DataFr
         F.concat(tar_stem(F.col("shard")), F.lit(OUTPUT_SUFFIX)).alias("output"),
         "key", "url", "document", "embedding",
     )
-    (rows.repartition("output", file_salt("key")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (gathered(rows, "output").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("output").parquet(out))
     return spark.read.schema(rows.schema).parquet(out).select("output", "key", "url", "document", "embedding")
 

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from shardline.operators.folders import folder_shards, number_kept
 from shardline.operators.lines import BAD_BYTES, LINE_KEY, classify_lines, rejected
-from shardline.operators.records import file_salt
-from shardline.session import bounded_broadcast, materialize, work_dir
+from shardline.session import bounded_broadcast, gathered, materialize, work_dir
 from shardline.sources.listing import list_files
 from shardline.sources.tar_io import read_tar_members, write_tar_archives
 from shardline.sources.tree import list_tree, nested_folders, read_jsonl_tree
@@ -149,5 +148,5 @@ def prepare_documents_table(
     articles = prepare_articles(parsed, folder_shards(entries, lines)).select(
         "shard", "key", F.col("j_url").alias("url"), F.col("j_text").alias("text"), "line"
     )
-    (articles.repartition("shard", file_salt("key")).write.mode("overwrite").partitionBy("shard").parquet(out))
+    gathered(articles, "shard").write.mode("overwrite").partitionBy("shard").parquet(out)
     return spark.read.schema(articles.schema).parquet(out).select("shard", "key", "url", "text", "line")

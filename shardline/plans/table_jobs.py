@@ -310,7 +310,7 @@ def update_index(spark, tables_dir, cutoff=datetime(2025, 3, 1, tzinfo=timezone.
     )
     if before.isEmpty():
         return spark.createDataFrame([], "shard string, key string, written_at timestamp, added boolean, cell int, centroid array<float>")
-    index = ivf.train_index(before, path=work_dir(spark, "index")).add(later, work_dir(spark, "index"))
+    index = ivf.train_index(before, path=work_dir(spark, "index")).add(later)
     versions = index.assignments.select("shard", "key", "written_at", (F.col("written_at") >= F.lit(cutoff)).alias("added"))
     return versions.join(index.cells(), ["shard", "key"])
 

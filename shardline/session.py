@@ -65,6 +65,15 @@ def spread(df, *keys: str):
     return df.repartition(cores, *keys) if size < cores * split else df
 
 
+def gathered(df, column: str):
+    """``df`` dealt for a table partitioned by ``column``: few files per value, many tasks for a large one.
+
+    Tasks follow the bytes that arrive, so a value holding a third of all rows is
+    written by as many tasks as its size needs.
+    """
+    return df.hint("rebalance", column)
+
+
 #: Largest row count :func:`bounded_broadcast` ships to every executor.
 BROADCAST_ROWS = 200_000
 

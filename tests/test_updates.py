@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from datetime import datetime, timezone
 
@@ -97,3 +98,40 @@ def test_index_additions(spark, sf001, tmp_dir):
     for r in rows:
         far = ((whole.centroids - np.array(r.embedding)) ** 2).sum(axis=1)
         assert far[r.cell] <= far.min() + 1e-9
+
+
+def _cell_files(path: str) -> dict[str, dict[str, float]]:
+    """Modification times of each cell's files."""
+    cells = f"{path}/cells"
+    return {c: {f: os.stat(f"{cells}/{c}/{f}").st_mtime_ns for f in os.listdir(f"{cells}/{c}")} for c in os.listdir(cells) if c.startswith("cell=")}
+
+
+def test_index_reads_and_rewrites_single_cells(spark, tmp_dir):
+    # Made-up vectors around the corners of a square, one corner per cell.
+    corners = [(4.0, 4.0), (4.0, -4.0), (-4.0, 4.0), (-4.0, -4.0)]
+    day = lambda n: datetime(2025, 1, n, tzinfo=timezone.utc)
+    rows = [("s", f"{c}-{i}", [x + i / 100, y], day(1)) for c, (x, y) in enumerate(corners) for i in range(1 if c == 3 else 9)]
+    schema = "shard string, key string, embedding array<float>, written_at timestamp"
+    path = os.path.join(tmp_dir, "index")
+    index = ivf.train_index(spark.createDataFrame(rows, schema), n_cells=4, seed=1, path=path)
+    cell = {r.key: r.cell for r in index.assignments.collect()}
+    assert len(set(cell.values())) == 4
+
+    request = spark.createDataFrame([(1, [1.0, 1.0], 20)], "query_id long, embedding array<float>, k int")
+    found = index.search(request, n_probe=1)
+    assert {r.key for r in found.collect()} == {k for k in cell if k[0] == "0"}
+    vectors = index.probed_vectors(request.withColumn("cells", F.array(F.lit(cell["0-0"]))))
+    read = {f.split("/cells/")[1].split("/")[0] for f in (r[0] for r in vectors.select(F.input_file_name()).collect())}
+    assert read == {f"cell={cell['0-0']}"}
+    plan = vectors._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+
+    # The only vector of the last cell moves to the first; a late arrival of an older version changes nothing.
+    before = _cell_files(path)
+    moved = [("s", "3-0", [4.0, 4.0], day(3)), ("s", "0-1", [-4.0, 4.0], datetime(2024, 1, 1, tzinfo=timezone.utc))]
+    index = index.add(spark.createDataFrame(moved, schema))
+    after = _cell_files(path)
+    same = {c for c in before if before[c] == after.get(c)}
+    assert same == {f"cell={cell['1-0']}"}
+    assert {r.key: r.cell for r in index.assignments.collect()} == cell | {"3-0": cell["0-0"]}
+    assert index.add(spark.createDataFrame([], schema)).assignments.count() == len(rows)
