@@ -33,7 +33,9 @@ ROUNDS = 5
 
 _SKIP = 255
 _EDGE = 63
+#: A longer word is scored by its parts, each twice ``_STRIDE`` characters long.
 _LONGEST = 64
+_STRIDE = 12
 
 
 def _character_classes() -> np.ndarray:
@@ -120,10 +122,23 @@ class ToxicityModel:
     offset: float = 0.0
 
     def word_margins(self, classes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Margin of each word. Text without spaces is a very long word: its most toxic part counts.
+
+        Were such a word taken whole, many faint resemblances would add up to a verdict.
+        """
         total = np.zeros(len(classes), np.float32)
         for code, weight in _triples(classes, starts, lengths):
             total += self.weights[code] * weight
-        return np.add.reduceat(total, starts) / _NORM[np.minimum(lengths, _LONGEST)] + self.bias
+        steps = np.where(lengths > _LONGEST, lengths // _STRIDE, 1)
+        first = np.cumsum(steps) - steps
+        word = np.repeat(np.arange(len(starts)), steps)
+        step = np.arange(len(word)) - first[word]
+        at = starts[word] + step * _STRIDE
+        sums, sizes = np.add.reduceat(total, at), np.diff(at, append=len(total))
+        # Neighbouring steps overlap by half; the last one is covered by the one before.
+        paired = step < steps[word] - 1
+        sums[paired] += sums[np.flatnonzero(paired) + 1]
+        return np.maximum.reduceat(sums / _NORM[np.minimum(sizes + _STRIDE * paired, _LONGEST)], first) + self.bias
 
     def margins(self, texts: pa.Array) -> np.ndarray:
         """SVM margin of the most toxic word of each text; the bias if it has none."""
@@ -236,7 +251,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     Uses at most ``SAMPLE_DOCS`` documents of each class, drawn by a hash of the
     id, and ``SAMPLE_WORDS`` words of each class. Rows with a null label or text
-    and repeated texts are left out. Without toxic words that occur in several
+    are left out; a repeated text counts once, as toxic if any of its labels says so. Without toxic words that occur in several
     documents the model scores every text 0.
     """
     known = labels.where("toxic IN (0, 1)").select(F.col(id_col), F.col("toxic").cast("long").alias("toxic"))
@@ -246,7 +261,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     )
     chosen = (
         docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(sample), id_col)
-        .where("text IS NOT NULL").select("text", "toxic").dropDuplicates(["text"])
+        .where("text IS NOT NULL").groupBy("text").agg(F.max("toxic").alias("toxic"))
         .withColumn("key", F.xxhash64("text")).checkpoint()
     )
     n_toxic, n_clean = (chosen.where(f"toxic = {k}").count() for k in (1, 0))
