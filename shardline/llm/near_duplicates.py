@@ -187,8 +187,9 @@ def near_duplicates(
     (true for that smallest document). Words are split at ASCII white space and
     compared without regard to the case of A-Z; a text of fewer than ``width``
     words has one shingle. Null, empty and blank texts have no shingles and are
-    linked with nothing. Ids must be unique 64-bit integers; other columns are
-    ignored.
+    linked with nothing. Ids are 64-bit integers; a row without one is kept, has no
+    component and links nothing, and rows that repeat an id are kept or not
+    together. Other columns are ignored.
 
     A pair at the limit shares a band of registers with a probability of about
     0.999995, and more similar pairs with a higher one.
@@ -232,11 +233,12 @@ def near_duplicates(
         .mapInArrow(_verified_links(width, numerator, denominator), "a long, b long")
     )
     groups = components(linked).select(F.col("node").alias("rep"), "component")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "rep"))
     return members.join(groups, "rep", "left").select(
         F.col("id").alias(id_col),
         "n_shingles",
-        F.coalesce("component", "rep").alias("component_id"),
-        (F.col("id") == F.coalesce("component", "rep")).alias("kept"),
+        component.alias("component_id"),
+        F.col("id").eqNullSafe(component).alias("kept"),
     )
 
 

@@ -123,12 +123,14 @@ def search(
     ``is_query`` selects the rows that ask; they are found by others, never by
     themselves. Scores are inner products in double precision. Vectors that are
     null, empty, zero or hold null or non-finite components take no part, and
-    only vectors of equal width meet. Ids must be unique 64-bit integers.
+    only vectors of equal width meet. Ids are 64-bit integers: rows without one take
+    no part, and of several vectors under one id the smallest counts.
     """
     wide = F.col(vector_col).cast("array<double>")
     usable = F.forall("vector", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), wide.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
-    rows = rows.where(usable & F.exists("vector", lambda x: x != 0)).withColumn("width", F.size("vector"))
+    rows = rows.where(usable & F.exists("vector", lambda x: x != 0) & F.col("id").isNotNull())
+    rows = rows.groupBy("id").agg(F.min("vector").alias("vector"), F.max("asks").alias("asks")).withColumn("width", F.size("vector"))
     sizes = rows.groupBy("width").agg(
         F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"),
         F.greatest(F.ceil(F.sum(F.col("asks").cast("int")) / QUERY_BLOCK), F.lit(1)).cast("int").alias("groups"),

@@ -154,8 +154,8 @@ def _strip(length: int):
                             [{"start": lo, "end": hi} for lo, hi in merged]))
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *(pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 5, kinds))],
-                names=["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"],
+                [batch.column("doc"), *(pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 5, kinds))],
+                names=["doc", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"],
             )
 
     return run
@@ -169,20 +169,28 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     judged on the input. Returns one row per document: the id, ``n_bytes``,
     ``n_removed``, ``n_spans``, ``kept_sha256`` (of the bytes outside the spans)
     and ``spans`` (maximal runs, byte offsets, end exclusive). A null text is
-    empty; texts shorter than ``length`` keep everything. Ids must be unique
-    64-bit integers; other columns are ignored. ``length`` must exceed 100.
+    empty; texts shorter than ``length`` keep everything. Ids are 64-bit integers,
+    null allowed. Every row is a text of its own: one that is repeated, under the
+    same id or another, repeats whatever strings it has. Other columns are
+    ignored. ``length`` must exceed 100.
     """
     spark = docs.sparkSession
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    source = docs.select(F.monotonically_increasing_id().alias("id"), F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"texts_{uuid.uuid4().hex[:12]}"
     (
         source.repartition(buckets, "id").write.bucketBy(buckets, "id").sortBy("id")
         .option("path", work_dir(spark, "texts")).saveAsTable(name)
     )
-    texts = spark.table(name)
+    try:
+        return _spans_of(spark.table(name), length).withColumnRenamed("doc", id_col)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
-    anchors = stored(texts.mapInArrow(_first_digit(length, ANCHOR, PIECE), "id long, at long, core long, whole long"), "anchors")
+
+def _spans_of(texts: DataFrame, length: int) -> DataFrame:
+    """The result for a stored table ``id, doc, text`` in buckets by ``id``."""
+    anchors = stored(texts.select("id", "text").mapInArrow(_first_digit(length, ANCHOR, PIECE), "id long, at long, core long, whole long"), "anchors")
     accepted = []
     rows = anchors.withColumns({"first": F.lit(ANCHOR - length).cast("long"), "last": F.lit(0).cast("long")})
     size = length - ANCHOR + 1
@@ -207,7 +215,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .groupBy("id").agg(F.collect_list(F.struct("at", "first", "last")).alias("ranges"))
         )
         rows = stored(
-            texts.join(ranges.hint("shuffle_hash"), "id").mapInArrow(
+            texts.drop("doc").join(ranges.hint("shuffle_hash"), "id").mapInArrow(
                 _next_digit(length, FANOUT), "id long, at long, first long, last long, core long, whole long"
             ),
             "digits",
@@ -216,15 +224,13 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     for more in accepted[1:]:
         spans = spans.unionByName(more)
     spans = spans.groupBy("id").agg(F.collect_set(F.struct("lo", "hi")).alias("spans"))
-    result = stored(
-        texts.join(spans.hint("shuffle_hash"), "id", "left").select("id", "text", "spans").mapInArrow(
+    return stored(
+        texts.join(spans.hint("shuffle_hash"), "id", "left").select("doc", "text", "spans").mapInArrow(
             _strip(length),
-            "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<struct<start: long, end: long>>",
+            "doc long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<struct<start: long, end: long>>",
         ),
         "spans",
     )
-    spark.sql(f"DROP TABLE {name}")
-    return result.withColumnRenamed("id", id_col)
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,24 +93,29 @@ def drop_site_lines(
     Columns and rows stay; only ``text_col`` changes, and becomes empty where
     every line went. A repeated line counts once per page, and copies of a page
     count once. Null texts stay null, blank lines are kept unless all lines of a
-    page went, and pages without a site form a site of their own. Ids must be
-    unique.
+    page went, and pages without a site form a site of their own. Rows may lack an
+    id or repeat: each is cleaned by its own site and text.
     """
     site_name = F.coalesce(F.col(site).cast("string"), F.lit(""))
+    # The id spreads copies of a page over the tasks, site and text make the key right without it.
+    key = F.xxhash64(F.col(id_col), site_name, F.col(text_col))
     lines = pages.select(
-        F.col(id_col).alias("_id"), site_name.alias("_site"),
+        key.alias("_id"), site_name.alias("_site"),
         F.explode(F.array_distinct(F.array_compact(_hashes(F.col(text_col))))).alias("_line"),
     )
     distinct = _distinct_pages(pages, site_name, F.col(text_col).cast("string"))
     boilerplate = stored(_boilerplate(distinct, max_share, min_pages), "site-lines")
     dropped = lines.join(boilerplate, ["_site", "_line"]).groupBy("_id").agg(F.collect_set("_line").alias("_drop"))
-    text = F.split(F.col(text_col), "\n")
-    kept = F.filter(text, lambda x: ~F.coalesce(F.array_contains("_drop", F.xxhash64(F.trim(x))), F.lit(False)))
+    # A page travels as one value, so that its columns may have any names.
+    joined = pages.select(key.alias("_id"), F.struct(*(F.col(f"`{c}`") for c in pages.columns)).alias("_row")).join(dropped.hint("shuffle_hash"), "_id", "left")
+    text = F.col("_row")[text_col]
+    kept = F.filter(F.split(text, "\n"), lambda x: ~F.coalesce(F.array_contains("_drop", F.xxhash64(F.trim(x))), F.lit(False)))
     cleaned = F.when(F.exists(kept, lambda x: F.trim(x) != ""), F.array_join(kept, "\n")).otherwise("")
-    joined = pages.join(dropped.hint("shuffle_hash"), pages[id_col] == dropped["_id"], "left")
-    return joined.withColumn(text_col, F.when(F.col("_drop").isNull(), F.col(text_col)).otherwise(cleaned)).select(*pages.columns)
+    cleaned = F.when(F.col("_drop").isNull(), text).otherwise(cleaned)
+    return joined.select(*((cleaned if c == text_col else F.col("_row")[c]).alias(c) for c in pages.columns))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``documents`` without the boilerplate lines of their sources."""
-    return drop_site_lines(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    cleaned = drop_site_lines(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))

@@ -46,6 +46,7 @@ def test_neighbours(spark):
     x[100:160] = x[100]  # equal vectors tie and fall to the smaller id
     rows = [(i, v.tolist(), "x") for i, v in enumerate(x)]
     rows += [(2000, None, "x"), (2020, [0.0] * 16, "x"), (2040, [float("nan")] * 16, "x"), (2060, [None] * 16, "x"), (2080, [1.0, 2.0], "x")]
+    rows += [rows[40], rows[107], (None, x[0].tolist(), "x")]  # repeated rows and one without id
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, task string").repartition(5)
     got: dict = {}
     for r in projected_search.search(df, F.col("vec_id") % 20 == 0, k=10).orderBy("query_id", "rank").collect():

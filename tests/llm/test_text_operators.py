@@ -114,6 +114,10 @@ def test_toxicity_finds_gapped_insults(spark):
     # Invented insults in disguise, and harmless or empty texts.
     assert (model.scores(pa.array(["you i.d.i.o.t", "an i d i o t", "idiiot"])) >= 0.3).all()
     assert (model.scores(pa.array([None, "", "w12 w15", "?!"])) < 0.3).all()
+    # However long a harmless word is, it stays harmless, and it does not hide an insult.
+    long = ["".join(f"w{chr(97 + rng.randrange(26))}{rng.randrange(3000)}" for _ in range(n)) for n in (12, 15, 100, 1000, 10_000)]
+    assert (model.scores(pa.array(long)) < 0.3).all()
+    assert (model.scores(pa.array([long[0] + " scumbag", "idiot " + long[3]])) >= 0.3).all()
     assert toxicity.score(docs.limit(0), model).count() == 0
     empty = toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert (empty.scores(pa.array(["idiot"])) < 0.3).all()
@@ -180,6 +184,32 @@ def test_site_lines(spark):
     assert got == {i: f"body {i}" for i in range(12)} | {20: "menu", 21: "menu", 22: "menu", 30: "", 31: None, 32: "", 33: "\nother"}
 
 
+def test_site_lines_of_odd_rows(spark):
+    # Columns with any names, rows without id and one id on two sites.
+    rows = [(i, f"menu\nbody {i}", "a", 1, 2, "x") for i in range(9)] + [(None, "menu\nno id", "a", 1, 2, "x")] * 2 + [(3, "menu\nother", "b", 1, 2, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _drop int, _id int, `a.b` string")
+    out = site_lines.drop_site_lines(docs)
+    assert out.columns == docs.columns
+    got = sorted((r.doc_id or -1, r.text, r.source, r._drop) for r in out.collect())
+    assert got == sorted([(i or -1, f"body {i}", "a", 1) for i in range(9)] + [(-1, "no id", "a", 1)] * 2 + [(3, "menu\nother", "b", 1)])
+    assert site_lines.drop_site_lines(docs.limit(0)).count() == 0
+
+
+def test_spans_and_groups_of_odd_rows(spark):
+    rng = random.Random(12)
+    text, other = (" ".join(words(rng, 200, 9000)) for _ in range(2))
+    docs = spark.createDataFrame([(None, text), (4, text), (4, text), (None, other), (5, None)], "doc_id long, text string")
+    spans = repeated_spans.repeated_spans(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in spans) == sorted(
+        [(0, len(text), len(text)), (4, len(text), len(text)), (4, len(text), len(text)), (0, len(other), 0), (5, 0, 0)]
+    )
+    assert "texts_" not in " ".join(r.tableName for r in spark.sql("SHOW TABLES").collect())
+    groups = near_duplicates.near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in groups) == [(0, 0, True), (0, 0, True), (4, 4, True), (4, 4, True), (5, 5, True)]
+    for operator in (repeated_spans.repeated_spans, near_duplicates.near_duplicates):
+        assert operator(docs.limit(0)).count() == 0
+
+
 def test_menus_of_small_sites_go(spark):
     rows = [(10 * site + i, f"menu {site}\nbody {site} {i}", f"site {site}") for site in range(2, 10) for i in range(site)]
     got = {r.doc_id: r.text for r in site_lines.drop_site_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
