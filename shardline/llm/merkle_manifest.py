@@ -91,7 +91,8 @@ def manifest(rows: DataFrame, fields: Sequence[str], id_col: str, group_col: str
         tree.alias("tree"), name.alias("grp"), F.col(id_col).alias("id"), leaf_digest(fields).alias("leaf"),
         F.struct(F.lit(0).alias("_"), *carry).alias("carried"),
     )
-    leaves = numbered(leaves, "tree", [F.asc_nulls_first("id"), "leaf"], "manifest-leaves")
+    # Stored first: dealing rows by ranges reads them twice, and the texts should be read once.
+    leaves = numbered(stored(leaves, "manifest-digests"), "tree", [F.asc_nulls_first("id"), "leaf"], "manifest-leaves")
     run = F.sort_array(F.collect_list(F.struct("at", "leaf", "id", "carried"))).alias("run")
     runs = leaves.groupBy("tree", F.expr(f"at div {FANOUT}").alias("at")).agg(run, F.first("of").alias("of"), F.first("grp").alias("grp"))
     runs = stored(runs.withColumn("node", F.concat_ws("/", F.lit(1), "at", "tree")), "manifest-runs")
