@@ -126,11 +126,18 @@ def tfidf_search(docs: DataFrame, requests: DataFrame, default_k: int = 10) -> D
     rank, shard, member_idx, score`` for ranks 1..k among documents scoring
     above 0, ties by shard then member_idx.
     """
+    reqs = searchable_requests(requests, default_k)
+    return best_documents(keyword_scores(docs, reqs), reqs)
+
+
+def searchable_requests(requests: DataFrame, default_k: int = 10) -> DataFrame:
+    """Requests that ask for something: ``query_id, k, text``."""
     k = F.coalesce(F.col("k").cast("int"), F.lit(default_k))
-    reqs = requests.filter(F.col("text").isNotNull()).select("query_id", k.alias("k"), "text").filter(
-        F.col("k") > 0
-    )
-    scored = keyword_scores(docs, reqs)
+    return requests.filter(F.col("text").isNotNull()).select("query_id", k.alias("k"), "text").filter(F.col("k") > 0)
+
+
+def best_documents(scored: DataFrame, reqs: DataFrame) -> DataFrame:
+    """Each request's ``k`` documents of highest ``score``, ties by shard then member_idx."""
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "shard", "member_idx")
     ranked = scored.join(reqs.select("query_id", "k"), "query_id").withColumn("rank", F.row_number().over(w))
     # A literal bound (the largest k) lets Spark keep the top candidates per task

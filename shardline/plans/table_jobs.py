@@ -24,6 +24,7 @@ from shardline.operators import classify, folders, hybrid, ivf, lines, members,
 from shardline.operators.embed import embed_text as _embed_text
 from shardline.operators.embed import token_counts, token_limit
 from shardline.operators.encoders import MPNET
+from shardline.operators.keyword_index import build_keyword_index
 from shardline.plans import embed_jobs, prepare
 from shardline.session import materialize, work_dir
 from shardline.sources import listing
@@ -192,6 +193,12 @@ def tfidf_search(spark, tables_dir):
     return tfidf.tfidf_search(_docs(spark, tables_dir), load(spark, tables_dir, "search_requests"))
 
 
+def keyword_index(spark, tables_dir):
+    """The saved keyword index of all shard documents."""
+    docs = tfidf.text_documents(load(spark, tables_dir, "shard_members"))
+    return build_keyword_index(materialize(docs), work_dir(spark, "keyword-index")).blocks
+
+
 def frequent_terms_approx(spark, tables_dir):
     return tfidf.frequent_terms(_docs(spark, tables_dir))
 
