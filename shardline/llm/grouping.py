@@ -51,6 +51,25 @@ def numbered(df: DataFrame, group: str, order: list[Column | str], name: str) ->
     )
 
 
+#: Rows of one key that a join may send to a single task.
+HOT_ROWS = 100_000
+#: More keys than this never count as hot, so their list can always be broadcast.
+HOT_KEYS = 100_000
+
+
+def matching(rows: DataFrame, keys: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``keys (key, n)``, ``n`` being how many rows have it.
+
+    Rows of a frequent key stay where they are: frequent keys are those with more
+    than ``1 / HOT_KEYS`` of all rows, so there are fewer than ``HOT_KEYS`` and they
+    are broadcast. Only the other rows are shuffled. Both tables should be stored.
+    """
+    limit = max(hot_rows, rows.count() // HOT_KEYS)
+    hot = F.broadcast(keys.where(F.col("n") > limit).select(key))
+    rest = rows.join(hot, key, "left_anti").join(keys.where(F.col("n") <= limit).select(key), key, "left_semi")
+    return rows.join(hot, key, "left_semi").unionByName(rest)
+
+
 def paired_blocks(df: DataFrame, key: str, row_id: str, weight: Column, limit: int) -> DataFrame:
     """Rows of every group of two or more, addressed to tasks of bounded size.
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardline.llm import texthash as th
-from shardline.llm.grouping import stored
+from shardline.llm.grouping import HOT_ROWS, matching, stored
 from shardline.session import work_dir
 
 #: Bytes of the string that serves as the first digit.
@@ -161,7 +161,7 @@ def _strip(length: int):
     return run
 
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
+def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Find the bytes of each text that lie in a repeated string of ``length`` bytes.
 
     A string counts as repeated if it also starts anywhere else in any text, the
@@ -172,7 +172,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     empty; texts shorter than ``length`` keep everything. Ids are 64-bit integers,
     null allowed. Every row is a text of its own: one that is repeated, under the
     same id or another, repeats whatever strings it has. Other columns are
-    ignored. ``length`` must exceed 100.
+    ignored. ``length`` must exceed 100. Strings with more than ``hot_rows``
+    occurrences are compared without gathering them.
     """
     spark = docs.sparkSession
     source = docs.select(F.monotonically_increasing_id().alias("id"), F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
@@ -183,35 +184,35 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .option("path", work_dir(spark, "texts")).saveAsTable(name)
     )
     try:
-        return _spans_of(spark.table(name), length).withColumnRenamed("doc", id_col)
+        return _spans_of(spark.table(name), length, hot_rows).withColumnRenamed("doc", id_col)
     finally:
         spark.sql(f"DROP TABLE {name}")
 
 
-def _spans_of(texts: DataFrame, length: int) -> DataFrame:
+def _spans_of(texts: DataFrame, length: int, hot_rows: int) -> DataFrame:
     """The result for a stored table ``id, doc, text`` in buckets by ``id``."""
     anchors = stored(texts.select("id", "text").mapInArrow(_first_digit(length, ANCHOR, PIECE), "id long, at long, core long, whole long"), "anchors")
     accepted = []
     rows = anchors.withColumns({"first": F.lit(ANCHOR - length).cast("long"), "last": F.lit(0).cast("long")})
     size = length - ANCHOR + 1
     while True:
-        repeated = rows.groupBy("core").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("core")
-        shared = stored(rows.join(repeated, "core", "left_semi"), "shared")
+        repeated = stored(rows.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated")
+        shared = stored(matching(rows, repeated, "core", hot_rows), "shared")
         # Ranges that cover the same bytes stand for each other from here on.
         contents = stored(
             shared.groupBy("core", "whole", "first", "last").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "at")).alias("one")),
             "contents",
         )
         accepted.append(
-            shared.join(contents.where("n > 1").select("whole").distinct(), "whole", "left_semi")
+            matching(shared, stored(contents.where("n > 1").groupBy("whole").agg(F.sum("n").alias("n")), "accepted"), "whole", hot_rows)
             .select("id", (F.col("at") + F.col("first")).alias("lo"), (F.col("at") + F.col("last")).alias("hi"))
         )
         if size == 1:
             break
         size = -(-size // FANOUT)
-        undecided = contents.where("n = 1").select("core").distinct()
+        undecided = stored(contents.groupBy("core").agg(F.min("n").alias("least"), F.count(F.lit(1)).alias("n")).where("least = 1"), "undecided")
         ranges = (
-            contents.join(undecided, "core", "left_semi").select("one.id", "one.at", "first", "last")
+            matching(contents.drop("n"), undecided, "core", hot_rows).select("one.id", "one.at", "first", "last")
             .groupBy("id").agg(F.collect_list(F.struct("at", "first", "last")).alias("ranges"))
         )
         rows = stored(

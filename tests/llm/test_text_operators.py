@@ -85,7 +85,9 @@ def test_repeated_spans_match_all_windows(spark, monkeypatch, piece):
     for d in data:
         for i in range(len(d) - length + 1):
             seen[d[i : i + length]] = seen.get(d[i : i + length], 0) + 1
-    got = {r.doc_id: r for r in repeated_spans.repeated_spans(frame(spark, texts), length=length).collect()}
+    # With small pieces, strings that occur three times already count as frequent.
+    hot_rows = 2 if piece else repeated_spans.HOT_ROWS
+    got = {r.doc_id: r for r in repeated_spans.repeated_spans(frame(spark, texts), length=length, hot_rows=hot_rows).collect()}
     for i, d in enumerate(data):
         gone = np.zeros(len(d) + 2, bool)
         for s in range(len(d) - length + 1):
