@@ -167,14 +167,34 @@ def read_tar_members(shards: DataFrame, range_bytes: int = RANGE_BYTES) -> DataF
     Member bytes are read in parallel by contiguous byte ranges of at most
     ``range_bytes`` (one range grows past that only for a single larger member).
     """
-    index = index_tar_members(shards)
+    return read_indexed_members(index_tar_members(shards), range_bytes)
+
+
+def fetch_members(shards: DataFrame, names: DataFrame) -> DataFrame:
+    """The file members of ``shards`` (``shard, path``) whose name is in ``names`` (``name``).
+
+    Names compare exactly; one that occurs several times gives a row for each place,
+    and repeated or null ``names`` add none. Columns as in :func:`read_tar_members`.
+    Of an uncompressed archive only the headers and the wanted payloads are read.
+    """
+    index = index_tar_members(shards).filter(F.col("kind") == "file")
+    wanted = index.join(names.select("name").distinct(), "name", "left_semi")
+    return read_indexed_members(wanted, range_bytes=1)
+
+
+def read_indexed_members(index: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Members listed in ``index`` (rows of :func:`index_tar_members`), with their bytes.
+
+    Members whose data starts in the same ``range_bytes`` are read at once, with what
+    lies between them; at 1 every member is read by itself.
+    """
     rid = F.floor(F.coalesce(F.col("data_offset"), F.lit(0)) / F.lit(range_bytes)).cast("bigint")
     ranged = index.withColumn("range_id", rid)
     bounds = ranged.filter(F.col("data_offset").isNotNull() & F.col("inline").isNull()).groupBy(
         "path", "range_id"
     ).agg(F.min("data_offset").alias("range_start"), F.max(F.col("data_offset") + F.col("size")).alias("range_end"))
     planned = ranged.join(bounds, ["path", "range_id"], "left")
-    n = max(1, shards.sparkSession.sparkContext.defaultParallelism)
+    n = max(1, index.sparkSession.sparkContext.defaultParallelism)
     spread = planned.repartition(n, "path", "range_id").sortWithinPartitions("path", "range_id", "member_idx")
     return spread.select(
         "shard", "path", "member_idx", "name", "kind", "data_offset", "size", "inline",
