@@ -25,7 +25,7 @@ from shardline.operators.embed import embed_text as _embed_text
 from shardline.operators.embed import token_counts, token_limit
 from shardline.operators.encoders import MPNET
 from shardline.operators.keyword_index import build_keyword_index
-from shardline.plans import embed_jobs, prepare
+from shardline.plans import embed_jobs, prepare, repack
 from shardline.session import materialize, work_dir
 from shardline.sources import listing
 
@@ -158,6 +158,11 @@ def shard_counts(spark, tables_dir):
     return members.shard_counts(shards, load(spark, tables_dir, "shard_members"))
 
 
+def repack_shards(spark, tables_dir, target_bytes=65_536):
+    """All file members in shards of about ``target_bytes``."""
+    return repack.repack_shards(load(spark, tables_dir, "shard_members"), work_dir(spark, "even-shards"), target_bytes)
+
+
 def truncated_documents(spark, tables_dir):
     """Documents per shard longer than the encoder's input limit."""
     name = encoder(spark)
@@ -358,5 +363,9 @@ def predict_topics(spark, tables_dir):
     )
 
 
+def suspect_labels(spark, tables_dir):
+    return classify.suspect_labels(_corpus(spark, tables_dir), load(spark, tables_dir, "doc_labels"))
+
+
 def evaluate_model(spark, tables_dir):
     return classify.evaluate_model(_corpus(spark, tables_dir), load(spark, tables_dir, "doc_labels"))
