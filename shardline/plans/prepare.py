@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardline.functions.naming import member_key
 from shardline.operators.folders import folder_shards, number_kept
 from shardline.operators.lines import BAD_BYTES, LINE_KEY, classify_lines, rejected
 from shardline.session import bounded_broadcast, gathered, materialize, work_dir
@@ -63,8 +64,17 @@ def write_document_shards(
     # One row per root folder, used four times below: compute it once.
     shards = materialize(shards)
     articles = prepare_articles(parse_once(lines, reject_path), shards)
+    write_members(articles, shards, out)
+    return shard_manifest(spark, out, shards)
+
+
+def write_members(articles: DataFrame, shards: DataFrame, out: str) -> None:
+    """Write the archive of every one of ``shards`` (``folder, shard``), empty ones included.
+
+    ``articles``: ``folder, shard, article_id, line``.
+    """
     members = articles.select(
-        F.col("shard").alias("archive"), F.col("key").alias("member"),
+        F.col("shard").alias("archive"), member_key(F.col("folder"), F.col("article_id")).alias("member"),
         F.encode(F.concat("line", F.lit("\n")), "UTF-8").alias("payload"), "article_id",
     )
     empty = shards.select(
@@ -72,7 +82,6 @@ def write_document_shards(
         F.lit(None).cast("binary").alias("payload"), F.lit(-1).cast("bigint").alias("article_id"),
     )
     write_tar_archives(members.unionByName(empty), out, ["article_id"], n_archives=shards.count())
-    return shard_manifest(spark, out, shards)
 
 
 def shard_manifest(spark: SparkSession, out: str, shards: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from shardline.operators.embed import embed_text as _embed_text
 from shardline.operators.embed import token_counts, token_limit
 from shardline.operators.encoders import MPNET
 from shardline.operators.keyword_index import build_keyword_index
-from shardline.plans import embed_jobs, prepare, repack
+from shardline.plans import embed_jobs, prepare, refresh, repack
 from shardline.session import materialize, work_dir
 from shardline.sources import listing
 
@@ -105,6 +105,15 @@ def prepare_documents_table(spark, tables_dir):
     )
 
 
+def refresh_corpus(spark, tables_dir, cutoff=datetime(2025, 3, 1, tzinfo=timezone.utc)):
+    """Shards of the files modified up to ``cutoff``, brought up to date with all others."""
+    entries, lines_ = load(spark, tables_dir, "corpus_entries"), load(spark, tables_dir, "article_lines")
+    out, first, second = work_dir(spark, "shards"), work_dir(spark, "index"), work_dir(spark, "index")
+    refresh.refresh_table(entries, lines_.filter(F.col("file_modified") <= F.lit(cutoff)), out, first)
+    report = refresh.refresh_table(entries, lines_, out, second, previous=first, reject_path=work_dir(spark, "rejects"))
+    return refresh.refreshed_articles(spark, out, report)
+
+
 def prepare_and_embed(spark, tables_dir):
     return embed_jobs.prepare_and_embed(
         spark, load(spark, tables_dir, "corpus_entries"), load(spark, tables_dir, "article_lines"),

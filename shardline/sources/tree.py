@@ -104,7 +104,9 @@ def _count_ranges(root: str, size: int):
     return run
 
 
-def read_jsonl_tree(spark: SparkSession, root: str, keep_returns: bool = False, range_bytes: int = RANGE_BYTES) -> DataFrame:
+def read_jsonl_tree(
+    spark: SparkSession, root: str, keep_returns: bool = False, range_bytes: int = RANGE_BYTES, only: DataFrame | None = None
+) -> DataFrame:
     """Every line of every file inside the root's first-level folders.
 
     Columns ``folder, file, line_no, line, bad_at, raw, file_modified``;
@@ -113,11 +115,15 @@ def read_jsonl_tree(spark: SparkSession, root: str, keep_returns: bool = False,
     first invalid character. Both are null for all other lines. A carriage
     return before the newline is dropped from ``line`` unless ``keep_returns``.
 
+    With ``only`` (``folder`` or ``folder, file``) no other files are opened.
     Files are listed by name, hidden ones included, and read in byte ranges by
     separate tasks. Only files of several ranges are read once more, to count
     the lines before each range, so no file is ever gathered in one task.
     """
     files = list_tree(spark, root).where("kind = 'file' AND size_bytes > 0 AND instr(path, '/') > 0")
+    if only is not None:
+        names = {"folder": F.substring_index("path", "/", 1), "file": F.substring_index("path", "/", -1)}
+        files = files.withColumns(names).join(only, only.columns, "left_semi")
     last = F.floor((F.col("size_bytes") - 1) / range_bytes)
     ranges = materialize(files.select("path", "size_bytes", "modified", last.alias("last"), F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("range_no")))
     tasks = max(1, spark.sparkContext.defaultParallelism, ranges.count() // RANGES_PER_TASK)
