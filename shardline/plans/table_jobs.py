@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardline.operators import classify, folders, hybrid, ivf, lines, members, records, search, tfidf, timings
+from shardline.operators.compressed import compress_index
 from shardline.operators.embed import embed_text as _embed_text
 from shardline.operators.embed import token_counts, token_limit
 from shardline.operators.encoders import MPNET
@@ -341,6 +342,12 @@ def search_index(spark, tables_dir):
     return index.search(_requests(spark, tables_dir))
 
 
+def compressed_search(spark, tables_dir):
+    """Requests answered from short codes, ranked by the original vectors."""
+    index = compress_index(ivf.train_index(_corpus(spark, tables_dir), path=work_dir(spark, "index")))
+    return index.search(_requests(spark, tables_dir))
+
+
 def index_recall(spark, tables_dir):
     corpus = _corpus(spark, tables_dir)
     reqs = _requests(spark, tables_dir)
