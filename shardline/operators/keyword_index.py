@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardline.functions.terms import terms
-from shardline.operators.tfidf import best_documents, idf, searchable_requests, term_counts
+from shardline.operators.tfidf import best_documents, idf, search_weight, searchable_requests, term_counts
 from shardline.session import bounded_broadcast, materialize, work_dir
 
 #: Documents per block.
@@ -70,10 +70,10 @@ class KeywordIndex:
         """Rank documents for ``requests`` exactly as :func:`shardline.operators.tfidf.tfidf_search` does."""
         requests = materialize(searchable_requests(requests, default_k))
         found = self.useful_blocks(requests).select("query_id", "qtf", "df", F.explode(F.arrays_zip("shards", "member_idxs", "tfs")).alias("p"))
-        # The same sums of decimals as without an index, so that ties fall alike.
-        part = (F.col("qtf") * (F.col("p.tfs") * idf(self.n_docs, F.col("df")))).cast("decimal(38,18)")
+        # The same weights as without an index, so that ties fall alike.
+        part = F.col("qtf") * search_weight(F.col("p.tfs"), idf(self.n_docs, F.col("df")))
         scored = found.groupBy("query_id", F.col("p.shards").alias("shard"), F.col("p.member_idxs").alias("member_idx")).agg(
-            F.sum(part).cast("double").alias("score")
+            F.sum(part).alias("score")
         )
         return best_documents(scored.where("score > 0"), requests)
 
