@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardline.operators.search import DEFAULT_K, exact_knn_search, requests_with_k
-from shardline.operators.tfidf import keyword_scores
+from shardline.operators.tfidf import keyword_ranks
 
 #: Documents taken from each ranking, unless a request wants more.
 LIST_LENGTH = 100
@@ -32,18 +32,18 @@ def hybrid_search(corpus: DataFrame, requests: DataFrame, default_k: int = DEFAU
     """
     k = F.coalesce(F.col("k").cast("int"), F.lit(default_k))
     asked = requests.select("query_id", "text", "embedding", k.alias("k")).where("k > 0")
-    wanted = asked.select("query_id", "k", F.greatest("k", F.lit(LIST_LENGTH)).alias("listed"))
+    listed = asked.withColumn("k", F.greatest("k", F.lit(LIST_LENGTH)))
 
-    near = exact_knn_search(corpus, requests_with_k(asked.withColumn("k", F.greatest("k", F.lit(LIST_LENGTH)))))
+    near = exact_knn_search(corpus, requests_with_k(listed), decimals=DECIMALS)
     near = near.select("query_id", "shard", "key", F.col("rank").alias("vector_rank"))
     texts = corpus.select("shard", "key", F.col("document").alias("text"))
-    worded = _ranks(keyword_scores(texts, asked, ["shard", "key"]), "keyword_rank")
-    worded = worded.join(wanted, "query_id").where("keyword_rank <= listed").select("query_id", "shard", "key", "keyword_rank")
+    worded = keyword_ranks(texts, listed, ["shard", "key"], DECIMALS)
+    worded = worded.select("query_id", "shard", "key", F.col("rank").alias("keyword_rank"))
 
     share = lambda rank: F.coalesce(1 / (RANK_OFFSET + F.col(rank)), F.lit(0.0))
     merged = near.join(worded, ["query_id", "shard", "key"], "full")
     merged = _ranks(merged.withColumn("score", share("vector_rank") + share("keyword_rank")), "rank")
-    return merged.join(wanted, "query_id").where("rank <= k").select(
+    return merged.join(asked.select("query_id", "k"), "query_id").where("rank <= k").select(
         "query_id", "rank", "shard", "key", "score", "vector_rank", "keyword_rank"
     )
 
