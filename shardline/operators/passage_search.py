@@ -13,62 +13,66 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shardline.operators.search import BLOCK_ROWS, DEFAULT_K
-
-#: Requests scored at once, which bounds the score matrix of a task.
-_SCORE_ROWS = 64
-_FOUND = "query_id long, k int, shard string, member_idx long, passage_no int, score double"
-
-
-def _document_scores(requests: np.ndarray, table: pd.DataFrame, vectors: np.ndarray, starts: np.ndarray, k: int):
-    """``(request, row, score)``: for each request its best ``k`` documents, by their first best passage."""
-    scores = np.zeros((len(requests), len(table)))
-    # Summed position by position, so that equal passages tie whatever the block shapes are.
-    for j in range(vectors.shape[1]):
-        scores += requests[:, j, None] * vectors[:, j]
-    best = np.maximum.reduceat(scores, starts, axis=1)
-    document = np.argsort(-best, axis=1, kind="stable")[:, :k]
-    request = np.repeat(np.arange(len(requests)), document.shape[1])
-    document = document.ravel()
-    ends = np.append(starts[1:], len(table))
-    row = np.array([starts[d] + scores[r, starts[d] : ends[d]].argmax() for r, d in zip(request, document)], np.int64)
-    return request, row, scores[request, row]
-
-
-def _best(found: pd.DataFrame) -> pd.DataFrame:
-    """Each request's best ``k`` documents, each with its first best passage."""
-    found = found.sort_values(["query_id", "score", "shard", "member_idx", "passage_no"], ascending=[True, False, True, True, True])
-    found = found.drop_duplicates(["query_id", "shard", "member_idx"])
-    return found[found.groupby("query_id").cumcount() < found["k"]]
+from shardline.operators.best_rows import BLOCK_ROWS, SCORES, BestRows, names_of, request_blocks
+from shardline.operators.search import DEFAULT_K, exact_scores, rounding_slack
+
+_FOUND = "query_id long, k long, shard string, member_idx long, passage_no int, score double"
+_NAMES = ["shard", "member_idx", "passage_no"]
+
+
+def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Sorted passages, never cut inside a document, and the first row of every document."""
+    held = None
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        held = batch if held is None else pa.concat_batches([held, batch])
+        place = held.select(_NAMES[:2]).to_pandas()
+        starts = np.flatnonzero((place != place.shift()).any(axis=1))
+        if len(starts) > 1:
+            yield held.slice(0, starts[-1]), starts[:-1]
+            held = held.slice(starts[-1])
+    if held is not None:
+        yield held, np.zeros(1, np.int64)
+
+
+def _add_documents(best: BestRows, requests: np.ndarray, block: np.ndarray, vectors: np.ndarray, starts: np.ndarray, first_row: int) -> None:
+    """Add the first best passage of every document that may be among a request's best."""
+    asked = requests[block]
+    rough, slack = asked @ vectors.T, rounding_slack(asked, vectors)
+    top = np.maximum.reduceat(rough, starts, axis=1)
+    request, document = np.nonzero(best.near(block, top, slack))
+    # All passages of these documents, then those that can be the best one.
+    size = np.diff(starts, append=len(vectors))[document]
+    pair = np.repeat(np.arange(len(document)), size)
+    row = starts[document][pair] + np.arange(len(pair)) - (np.cumsum(size) - size)[pair]
+    maybe = rough[request[pair], row] >= (top[request, document] - 2 * slack[request])[pair]
+    pair, row = pair[maybe], row[maybe]
+    score = exact_scores(asked, vectors, request[pair], row)
+    order = np.lexsort((row, -score, pair))
+    chosen = order[np.flatnonzero(np.diff(pair[order], prepend=-1))]
+    best.add(block[request[pair[chosen]]], first_row + row[chosen], score[chosen])
 
 
 def _local_best(sent):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, ks, requests = sent.value
-        held = None
-        for table in batches:
-            if table.empty:
-                continue
-            table = table.sort_values(["shard", "member_idx", "passage_no"], ignore_index=True)
-            place = table[["shard", "member_idx"]]
-            starts = np.flatnonzero((place != place.shift()).any(axis=1))
-            vectors = np.stack(table["embedding"].to_numpy()).astype(np.float64)
-            parts = [] if held is None else [held]
-            for first in range(0, len(ids), _SCORE_ROWS):
-                some = slice(first, first + _SCORE_ROWS)
-                request, row, score = _document_scores(requests[some], table, vectors, starts, int(ks[some].max()))
-                found = table.loc[row, ["shard", "member_idx", "passage_no"]]
-                parts.append(found.assign(query_id=ids[some][request], k=ks[some][request], score=score))
-            held = _best(pd.concat(parts, ignore_index=True))
-        if held is not None:
-            yield held[["query_id", "k", "shard", "member_idx", "passage_no", "score"]]
+        best, names, n_rows = BestRows(ks), [], 0
+        for table, starts in _whole_documents(batches):
+            vectors = table.column("embedding").flatten().to_numpy(zero_copy_only=False)
+            vectors = vectors.reshape(table.num_rows, -1).astype(np.float64)
+            step = max(1, SCORES // len(vectors))
+            for first in range(0, len(ids), step):
+                _add_documents(best, requests, np.arange(first, min(first + step, len(ids))), vectors, starts, n_rows)
+            names.append(names_of(table, _NAMES))
+            n_rows += table.num_rows
+        yield from best.found(ids, names)
 
     return run
 
@@ -89,13 +93,15 @@ def search_passages(passages: DataFrame, requests: DataFrame, block_rows: int =
     asked = requests.select("query_id", F.coalesce(F.col("k").cast("int"), F.lit(DEFAULT_K)).alias("k"), "embedding")
     rows = asked.where("k > 0 AND embedding IS NOT NULL").toLocalIterator()
     vectors = passages.where("embedding IS NOT NULL").select("shard", "member_idx", "passage_no", "embedding")
+    vectors = vectors.sortWithinPartitions(*_NAMES)
     found = [spark.createDataFrame([], _FOUND)]
-    while block := list(islice(rows, block_rows)):
+    for block in request_blocks(rows, block_rows):
+        block.sort(key=lambda r: r["k"])
         sent = spark.sparkContext.broadcast((
-            np.array([r["query_id"] for r in block], np.int64), np.array([r["k"] for r in block], np.int32),
+            np.array([r["query_id"] for r in block], np.int64), np.array([r["k"] for r in block], np.int64),
             np.array([r["embedding"] for r in block], np.float64),
         ))
-        found.append(vectors.mapInPandas(_local_best(sent), _FOUND))
+        found.append(vectors.mapInArrow(_local_best(sent), _FOUND))
     best = reduce(DataFrame.unionByName, found).groupBy("query_id", "k", "shard", "member_idx").agg(
         F.max(F.struct("score", (-F.col("passage_no")).alias("before"))).alias("m")
     )
