@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 
 from shardline.functions.naming import (
     OUTPUT_SUFFIX,
+    file_name,
     local_output_folder,
     output_archive_name,
+    output_name_for,
     tar_stem,
 )
 from shardline.functions.passages import PASSAGE_WORDS, passages
@@ -153,12 +155,14 @@ def read_embedding_archives(spark: SparkSession, folder: str) -> DataFrame:
 def write_embedding_archives(embedded: DataFrame, out_folder: str, shards: DataFrame | None = None) -> None:
     """One ``<stem>_embeddings.tar`` per shard in ``out_folder``, members in order.
 
+    The output of a shard ``<dir>/<stem>.tar`` goes to ``<dir>_embeddings`` there.
+
     ``embedded``: ``shard, member_idx, key, url, document, embedding``;
     ``shards`` (``shard``) lists shards that get an archive even without rows.
     """
     suffix = record_suffix()
     rows = embedded.select(
-        output_archive_name(F.col("shard")).alias("archive"),
+        output_name_for(F.col("shard")).alias("archive"),
         F.concat(F.col("key"), F.lit(suffix)).alias("member"),
         encode_records(F.col("url"), F.col("document"), F.col("embedding")).alias("payload"),
         "member_idx",
@@ -167,7 +171,7 @@ def write_embedding_archives(embedded: DataFrame, out_folder: str, shards: DataF
     if shards is not None:
         n_archives = shards.count()
         rows = rows.unionByName(shards.select(
-            output_archive_name(F.col("shard")).alias("archive"), F.lit(None).cast("string").alias("member"),
+            output_name_for(F.col("shard")).alias("archive"), F.lit(None).cast("string").alias("member"),
             F.lit(None).cast("binary").alias("payload"), F.lit(-1).cast("bigint").alias("member_idx"),
         ))
     write_tar_archives(rows, out_folder, ["member_idx"], n_archives)
@@ -275,25 +279,37 @@ def embed_corpus(
 
 def embed_single_shard(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     model_name: str = MPNET,
     batch_size: int = DEFAULT_BATCH_SIZE,
     half: bool = False,
+    report_path: str | None = None,
 ) -> DataFrame:
     """Embed one named archive; its output goes to ``<parent>_embeddings``.
 
     The path must end in ``.tar`` and name an existing file, and every file
     member must be a document; otherwise the job stops before writing.
+
+    With a list of paths every archive is treated as if it were embedded alone,
+    but all share one job. One with a bad member then writes nothing and is
+    reported in ``report_path``, while the others go on.
     """
     check_encoder(model_name)
-    if not path.endswith(".tar"):
-        raise ValueError(f"not a .tar archive: {path}")
-    if not exists(path):
-        raise FileNotFoundError(f"archive not found: {path}")
-    parent, name = path.rsplit("/", 1)
-    shards = spark.createDataFrame([(name, path)], "shard string, path string")
-    return _embed_members(spark, shards, local_output_folder(parent), model_name, batch_size, half,
-                          None, fail_fast=True)
+    paths = [path] if isinstance(path, str) else list(dict.fromkeys(path))
+    for p in paths:
+        if not p.endswith(".tar"):
+            raise ValueError(f"not a .tar archive: {p}")
+        if not exists(p):
+            raise FileNotFoundError(f"archive not found: {p}")
+    if not paths:
+        return spark.createDataFrame([], EMBEDDED_SCHEMA)
+    # Archives of different folders can have one name: each is known by its path below the shared root.
+    shared = os.path.commonprefix([p.split("/")[:-1] for p in paths])
+    root = "/".join(shared[:-1])
+    shards = spark.createDataFrame([(p[len(root) + 1:], p) for p in paths], "shard string, path string")
+    embedded = _embed_members(spark, shards, root, model_name, batch_size, half, report_path,
+                              fail_fast=isinstance(path, str))
+    return embedded.withColumn("shard", file_name(F.col("shard")))
 
 
 def resume_embed_corpus(

@@ -127,3 +127,20 @@ def test_single_shard_failure_writes_nothing(spark, sf001, tmp_dir):
         embed_jobs.embed_single_shard(spark, f"file://{folder}/missing.tar", HASH64)
     with pytest.raises(ValueError):
         embed_jobs.embed_single_shard(spark, f"file://{folder}/{shard}.gz", HASH64)
+
+
+def test_named_archives_of_several_folders_share_one_job(spark, tmp_dir):
+    # Made-up documents; the archive in "late" holds one that is damaged on purpose.
+    doc = lambda text: f'{{"url":null,"text":"{text}"}}'.encode()
+    rows = [("a/x.tar", "1.txt", doc("one"), 0), ("a/x.tar", "2.txt", doc("two"), 1), ("a/b/x.tar", "1.txt", doc("three"), 0),
+            ("late/y.tar", "1.txt", doc("four"), 0), ("late/y.tar", "2.txt", b"{", 1), ("late/empty.tar", None, None, 0)]
+    write_tar_archives(spark.createDataFrame(rows, "archive string, member string, payload binary, member_idx long"), tmp_dir, ["member_idx"])
+    paths = [f"file://{tmp_dir}/{name}" for name in ("a/x.tar", "a/b/x.tar", "late/y.tar", "late/empty.tar")]
+    got = embed_jobs.embed_single_shard(spark, paths, HASH64, report_path=f"file://{tmp_dir}/failed")
+    alone = [embed_jobs.embed_single_shard(spark, p, HASH64) for p in paths[:2]]
+    assert sorted(map(str, got.collect())) == sorted(str(r) for part in alone for r in part.collect())
+    assert sorted((r.shard, r.key, r.document) for r in got.collect()) == [("x.tar", "1.txt", "one"), ("x.tar", "1.txt", "three"), ("x.tar", "2.txt", "two")]
+    assert [r.name for r in spark.read.parquet(f"file://{tmp_dir}/failed").collect()] == ["2.txt"]
+    count = lambda folder: {r.output: r["count"] for r in embed_jobs.read_embedding_archives(spark, f"file://{tmp_dir}/{folder}").groupBy("output").count().collect()}
+    assert (count("a_embeddings"), count("a/b_embeddings")) == ({"x_embeddings.tar": 2}, {"x_embeddings.tar": 1})
+    assert os.listdir(f"{tmp_dir}/late_embeddings") == ["empty_embeddings.tar"]
