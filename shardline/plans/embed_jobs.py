@@ -17,10 +17,10 @@ from __future__ import annotations
 import io
 import logging
 import os
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +44,7 @@ from shardline.operators.timings import embedding_progress, read_run_log
 from shardline.session import gathered, materialize, work_dir
 from shardline.sources.fs import exists, make_folder, mark
 from shardline.sources.listing import list_files, list_shards, pending_shards
-from shardline.sources.tar_io import read_tar_members, write_tar_archives
+from shardline.sources.tar_io import read_tar_files, read_tar_members, write_tar_archives
 
 log = logging.getLogger(__name__)
 
@@ -124,17 +124,13 @@ def _npz_names(payload: bytes) -> bool:
     return b"embedding_is_null.npy" in payload
 
 
-def _decode_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        recs = [decode_record(p) for p in pdf["content"]]
-        yield pd.DataFrame({
-            "output": pdf["shard"],
-            "member_idx": pdf["member_idx"],
-            "name": pdf["name"],
-            "url": [r["url"] for r in recs],
-            "document": [r["document"] for r in recs],
-            "embedding": [None if r["embedding"] is None else list(map(float, r["embedding"])) for r in recs],
-        })
+def _decode_members(batch: pa.RecordBatch) -> pa.RecordBatch:
+    records = [decode_record(payload.as_py()) for payload in batch.column("content")]
+    return pa.RecordBatch.from_arrays([
+        batch.column("shard"), batch.column("member_idx"), batch.column("name"),
+        pa.array([r["url"] for r in records], pa.string()), pa.array([r["document"] for r in records], pa.string()),
+        pa.array([r["embedding"] for r in records], pa.list_(pa.float32())),
+    ], names=["output", "member_idx", "name", "url", "document", "embedding"])
 
 
 def read_embedding_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,9 +141,8 @@ def read_embedding_archives(spark: SparkSession, folder: str) -> DataFrame:
     """
     listing = list_files(spark, folder, "*.tar").filter(F.col("length") > 0)
     archives = listing.select(F.substring_index("path", "/", -1).alias("shard"), "path")
-    members = read_tar_members(archives).filter(F.col("kind") == "file")
-    return members.mapInPandas(
-        _decode_members,
+    return read_tar_files(
+        archives, _decode_members,
         "output string, member_idx bigint, name string, url string, document string, embedding array<float>",
     )
 
