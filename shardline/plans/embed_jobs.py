@@ -39,7 +39,8 @@ from shardline.operators.embed import DEFAULT_BATCH_SIZE, embed_in_batches, embe
 from shardline.operators.encoders import MPNET, check_encoder
 from shardline.operators.members import decode_documents, decoded_members, first_bad_members, shard_counts
 from shardline.operators.passage_search import search_passages
-from shardline.operators.records import latest_records
+from shardline.operators.records import latest_records, latest_texts
+from shardline.operators.search import exact_knn_search, requests_with_k
 from shardline.operators.timings import embedding_progress, read_run_log
 from shardline.session import gathered, materialize, work_dir
 from shardline.sources.fs import exists, make_folder, mark
@@ -402,6 +403,39 @@ def passage_search(
     return search_passages(stored, embed_text(requests.where("text IS NOT NULL"), "text", model_name))
 
 
+def _encoded_once(rows: DataFrame, text_col: str, model_name: str, path: str) -> DataFrame:
+    """``rows`` with the ``embedding`` of their text in its place, stored at ``path``.
+
+    Every different text is encoded once, so equal texts have equal vectors.
+    """
+    spark = rows.sparkSession
+    rows = rows.withColumn("_text", F.sha2(F.col(text_col), 256))
+    # A stated number of partitions keeps small inputs spread: encoding costs far more than moving text.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = rows.select("_text", text_col).repartition(tasks, "_text").groupBy("_text").agg(F.first(text_col).alias(text_col))
+    vectors = embed_text(texts, text_col, model_name).select("_text", "embedding")
+    rows.drop(text_col).join(vectors, "_text").drop("_text").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def semantic_search(records: DataFrame, requests: DataFrame, model_name: str = MPNET) -> DataFrame:
+    """Answer questions (``query_id, text, k``) with the documents whose texts match best.
+
+    One encoder encodes the questions and the current texts of ``records``; vectors
+    stored there may come from another one and are not read. A null ``k`` means 10.
+    Returns ``query_id, rank, shard, key, score``. Scores are compared rounded to 10
+    decimals, ties go by shard, then key.
+    """
+    check_encoder(model_name)
+    spark = records.sparkSession
+    work = work_dir(spark, "semantic-search")
+    corpus = _encoded_once(latest_texts(records), "document", model_name, f"{work}/corpus")
+    asked = requests.where("text IS NOT NULL").select("query_id", "text", "k")
+    asked = _encoded_once(asked, "text", model_name, f"{work}/requests")
+    first = asked.select(F.size("embedding")).first()
+    return exact_knn_search(corpus, requests_with_k(asked, width=first[0] if first else 0), decimals=10)
+
+
 def refresh_embeddings(
     members: DataFrame, records: DataFrame, out_folder: str, model_name: str = MPNET, width: int = 64, report_path: str | None = None
 ) -> DataFrame:
