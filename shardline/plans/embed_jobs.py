@@ -414,7 +414,8 @@ def _encoded_once(rows: DataFrame, text_col: str, model_name: str, path: str) ->
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = rows.select("_text", text_col).repartition(tasks, "_text").groupBy("_text").agg(F.first(text_col).alias(text_col))
     vectors = embed_text(texts, text_col, model_name).select("_text", "embedding")
-    rows.drop(text_col).join(vectors, "_text").drop("_text").write.parquet(path)
+    # Spark cannot tell how large the vectors are: without the hint it may broadcast them.
+    rows.drop(text_col).join(vectors.hint("merge"), "_text").drop("_text").write.parquet(path)
     return spark.read.parquet(path)
 
 

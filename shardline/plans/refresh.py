@@ -130,6 +130,7 @@ def refreshed_articles(spark: SparkSession, out: str, report: DataFrame) -> Data
     """
     shards = report.select("folder", "shard").distinct()
     articles = prepared_articles(spark, out, shards).select("folder", "article_id", "payload")
-    return articles.join(report, ["folder", "article_id"]).select(
+    # Spark cannot tell how large the payloads are: without the hint it may broadcast them.
+    return articles.join(report.hint("merge"), ["folder", "article_id"]).select(
         "folder", "article_id", "previous_id", "payload", "rewritten"
     )

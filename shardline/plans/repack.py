@@ -88,7 +88,8 @@ def repack_shards(members: DataFrame, out: str, target_bytes: int = TARGET_BYTES
     )
     rows = plan.withColumnRenamed("shard", "archive").join(payloads, ["source_shard", "source_idx"])
     write_tar_archives(rows, out, ["member_idx"], n_archives=plan.select("shard").distinct().count())
-    return read_tar_members(list_shards_in(spark, out)).join(plan, ["shard", "member_idx"]).select(
+    # Spark cannot tell how large the payloads are: without the hint it may broadcast them.
+    return read_tar_members(list_shards_in(spark, out)).join(plan.hint("merge"), ["shard", "member_idx"]).select(
         "shard", "member_idx", "name", "content", "source_shard", "source_idx"
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tarfile
 
 import pytest
@@ -45,6 +46,13 @@ def test_members_larger_than_a_shard(spark, tmp_dir):
     assert repack.repack_shards(members.limit(0), f"file://{tmp_dir}/none", 10).count() == 0
 
 
+def test_payloads_are_not_broadcast(spark, sf0001, tmp_dir):
+    got = repack.repack_shards(table(spark, sf0001, "shard_members"), f"file://{tmp_dir}/even", 65_536)
+    got.collect()
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin\S* \[shard#\d+, member_idx#\d+", plan)
+
+
 def test_folder_is_repacked_into_another(spark, sf0001, tmp_dir):
     old, new = f"file://{tmp_dir}/old", f"file://{tmp_dir}/new"
     rows = table(spark, sf0001, "shard_members").selectExpr("shard AS archive", "name AS member", "content AS payload", "kind", "member_idx")
