@@ -9,10 +9,18 @@ from shardline.functions.naming import output_archive_name
 from shardline.functions.vectors import all_finite
 from shardline.operators.members import BATCH_BLOCK, decode_documents
 from shardline.operators.ordinals import positions
+from shardline.session import work_dir
 
 PAIR = ["archive", "name", "occurrence"]
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written once, so that archives are not read and decoded again for every later step."""
+    path = work_dir(rows.sparkSession, "archive-check")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _numbered(rows: DataFrame, index: str) -> DataFrame:
     """Adds ``occurrence``: 1 for the first row of a name in its archive, and so on."""
     blocked = rows.withColumn("_block", F.floor(F.col(index) / BATCH_BLOCK))
@@ -54,15 +62,15 @@ def archive_faults(
     digest = F.sha2(F.col("document"), 256)
     vector = F.col("embedding")
     usable = vector.isNotNull() & (F.size(vector) == width) & all_finite(vector)
-    found = _numbered(records.select(
+    found = _numbered(_stored(records.select(
         "archive", "name", F.col("member_idx").alias("record_idx"), F.col("url").alias("record_url"),
         digest.alias("record_text"), F.coalesce(usable, F.lit(False)).alias("usable"),
-    ), "record_idx")
+    )), "record_idx")
     documents = decode_documents(members, "drop").select(
         output_archive_name(F.col("shard")).alias("archive"), F.concat("key", F.lit(suffix)).alias("name"),
         F.col("member_idx").alias("document_idx"), "url", digest.alias("text"),
     )
-    documents = _numbered(documents.join(archives, "archive", "left_semi"), "document_idx")
+    documents = _numbered(_stored(documents.join(archives, "archive", "left_semi")), "document_idx")
 
     both = found.join(documents, PAIR, "full")
     alone = both.where("record_idx IS NULL OR document_idx IS NULL").select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tarfile
 import threading
 from datetime import datetime, timedelta
 
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from shardline.operators import members as M
 from shardline.operators import timings
+from shardline.operators.archive_check import archive_faults
 from shardline.operators.encoders import HASH64
 from shardline.plans import embed_jobs
-from shardline.sources.tar_io import write_tar_archives
+from shardline.sources.tar_io import _ArchiveWriter, write_tar_archives
 from tests.conftest import table
 
 
@@ -144,3 +146,34 @@ def test_named_archives_of_several_folders_share_one_job(spark, tmp_dir):
     count = lambda folder: {r.output: r["count"] for r in embed_jobs.read_embedding_archives(spark, f"file://{tmp_dir}/{folder}").groupBy("output").count().collect()}
     assert (count("a_embeddings"), count("a/b_embeddings")) == ({"x_embeddings.tar": 2}, {"x_embeddings.tar": 1})
     assert os.listdir(f"{tmp_dir}/late_embeddings") == ["empty_embeddings.tar"]
+
+
+def test_archive_check_reads_every_record_once(spark):
+    # Made-up records: the second one belongs to no document.
+    decoded = spark.sparkContext.accumulator(0)
+
+    def decode(frames):
+        for frame in frames:
+            decoded.add(len(frame))
+            yield frame
+
+    schema = "archive string, member_idx long, name string, url string, document string, embedding array<float>"
+    rows = [("x_embeddings.tar", i, f"{i}.txt.pth", None, "text", [0.5] * 64) for i in range(2)]
+    members = [("x.tar", 0, "0.txt", "file", b'{"url":null,"text":"text"}')]
+    faults = archive_faults(
+        spark.createDataFrame(rows, schema).mapInPandas(decode, schema),
+        spark.createDataFrame(members, "shard string, member_idx long, name string, kind string, content binary"),
+        spark.createDataFrame([("x_embeddings.tar",)], "archive string"),
+    )
+    assert [(r.name, r.problem) for r in faults.collect()] == [("1.txt.pth", "extra")]
+    assert decoded.value == 2
+
+
+def test_archive_writer_keeps_no_list_of_members(tmp_dir):
+    writer = _ArchiveWriter(tmp_dir, "x.tar", "0")
+    for i in range(3):
+        writer.add(f"{i}.txt", b"text")
+    assert writer.tar.members == []
+    writer.close()
+    with tarfile.open(f"{tmp_dir}/x.tar") as tar:
+        assert tar.getnames() == ["0.txt", "1.txt", "2.txt"]
