@@ -86,8 +86,12 @@ def number_articles(lines: DataFrame) -> DataFrame:
     return number_kept(classify_lines(lines))
 
 
-def number_kept(classified: DataFrame) -> DataFrame:
-    """:func:`number_articles` for lines that have their ``status`` already."""
+def number_kept(classified: DataFrame, together: bool = False) -> DataFrame:
+    """:func:`number_articles` for lines that have their ``status`` already.
+
+    With ``together``, stored lines come out dealt by folder (see
+    :func:`shardline.operators.ordinals.positions`).
+    """
     kept = classified.filter(F.col("status") == "ok")
     numbered = positions(
         kept,
@@ -96,6 +100,7 @@ def number_kept(classified: DataFrame) -> DataFrame:
         block_order=[natural_key(F.col("file")).asc(), F.col("file").asc()],
         row_order=[F.col("line_no").asc()],
         name="article_id",
+        together=together,
     )
     return numbered.withColumn("key", member_key(F.col("folder"), F.col("article_id")))
 

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shardline.session import bounded_broadcast
+
 
 def positions(
     df: DataFrame,
@@ -24,12 +26,17 @@ def positions(
     block_order: Sequence[Column],
     row_order: Sequence[Column],
     name: str = "position",
+    together: bool = False,
 ) -> DataFrame:
     """Add ``name``: 0-based position of each row within its group.
 
     Rows are ordered by block (``block_order`` over the block columns), then by
     ``row_order`` inside a block. ``block_cols`` must identify a block inside a
     group and each block must fit one task.
+
+    With ``together``, rows come out dealt by group and block, in as many tasks as
+    their bytes need, so that a table partitioned by group can be written without
+    moving them again. ``df`` must then be stored, as it is read several times.
     """
     keys = [*group_cols, *block_cols]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_block_rows"))
@@ -37,6 +44,9 @@ def positions(
         Window.unboundedPreceding, -1
     )
     offsets = counts.select(*keys, F.coalesce(F.sum("_block_rows").over(before), F.lit(0)).alias("_offset"))
+    if together:
+        # One row per block: joined where the rows lie unless there are very many blocks.
+        df, offsets = df.repartitionByRange(*keys), bounded_broadcast(offsets)
     inside = Window.partitionBy(*keys).orderBy(*row_order)
     ranked = df.withColumn("_rank", F.row_number().over(inside))
     return (

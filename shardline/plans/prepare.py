@@ -16,36 +16,42 @@ from pyspark.sql import functions as F
 from shardline.functions.naming import member_key
 from shardline.operators.folders import folder_shards, number_kept
 from shardline.operators.lines import BAD_BYTES, LINE_KEY, classify_lines, rejected
-from shardline.session import bounded_broadcast, gathered, materialize, work_dir
+from shardline.session import bounded_broadcast, materialize, work_dir
 from shardline.sources.listing import list_files
 from shardline.sources.tar_io import read_tar_members, write_tar_archives
 from shardline.sources.tree import list_tree, nested_folders, read_jsonl_tree
 
 
-def parse_once(lines: DataFrame, reject_path: str | None = None, fields: tuple[str, ...] = ()) -> DataFrame:
+def parse_once(
+    lines: DataFrame, reject_path: str | None = None, fields: tuple[str, ...] = (), digests: bool = False
+) -> DataFrame:
     """Lines with their status and the parse ``fields``, stored so that all later steps share one parse.
 
+    With ``digests``, every line has its ``digest``, and kept ones are stored without their text.
     Lines that are not UTF-8, malformed or no objects are written to ``reject_path`` when given.
     """
     spark = lines.sparkSession
     path = work_dir(spark, "lines")
     place = [c for c in BAD_BYTES if c in lines.columns]
-    parsed = classify_lines(lines).select(*LINE_KEY, "status", "line", *place, *fields)
-    parsed.filter(F.col("status") != "empty_text").write.parquet(path)
+    line = [F.col("line")]
+    if digests:
+        line = [F.when(F.col("status") != "ok", F.col("line")).alias("line"), F.xxhash64("line").alias("digest")]
+    parsed = classify_lines(lines).select(*LINE_KEY, "status", *line, *place, *fields)
+    parsed.filter(F.col("status") != "empty_text").write.option("compression", "zstd").parquet(path)
     parsed = spark.read.schema(parsed.schema).parquet(path)
     if reject_path is not None:
         rejected(parsed).write.mode("overwrite").parquet(reject_path)
     return parsed
 
 
-def prepare_articles(parsed: DataFrame, shards: DataFrame) -> DataFrame:
+def prepare_articles(parsed: DataFrame, shards: DataFrame, together: bool = False) -> DataFrame:
     """Kept articles of :func:`parse_once` with their ``shard``, ``article_id`` and ``key``.
 
-    ``shards``: ``folder, shard``.
+    ``shards``: ``folder, shard``. With ``together``, they come out dealt by shard.
     """
     # One row per root folder: broadcast when the listing is small, as it is
     # for any corpus with a sane number of top-level folders.
-    return number_kept(parsed).join(bounded_broadcast(shards), "folder")
+    return number_kept(parsed, together).join(bounded_broadcast(shards), "folder")
 
 
 def write_document_shards(
@@ -154,8 +160,8 @@ def prepare_documents_table(
     """
     spark = lines.sparkSession
     parsed = parse_once(lines, reject_path, ("j_url", "j_text"))
-    articles = prepare_articles(parsed, folder_shards(entries, lines)).select(
+    articles = prepare_articles(parsed, folder_shards(entries, lines), together=True).select(
         "shard", "key", F.col("j_url").alias("url"), F.col("j_text").alias("text"), "line"
     )
-    gathered(articles, "shard").write.mode("overwrite").partitionBy("shard").parquet(out)
+    articles.write.mode("overwrite").option("compression", "zstd").partitionBy("shard").parquet(out)
     return spark.read.schema(articles.schema).parquet(out).select("shard", "key", "url", "text", "line")
