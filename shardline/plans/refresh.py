@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from shardline.operators.folders import folder_shards, number_kept
 from shardline.operators.lines import LINE_KEY
-from shardline.plans.prepare import parse_once, prepared_articles, write_members
+from shardline.plans.prepare import list_shards_in, parse_once, write_members
 from shardline.session import bounded_broadcast, materialize
+from shardline.sources.tar_io import index_tar_members, read_indexed_members
 from shardline.sources.tree import list_tree, read_jsonl_tree
 
 FILES_SCHEMA = "folder string, file string, modified timestamp"
@@ -67,10 +68,10 @@ def refresh_shards(
     files = _part(spark, index, "files", FILES_SCHEMA)
     same = files.join(_part(spark, previous, "files", FILES_SCHEMA), ["folder", "file", "modified"], "left_semi")
     fresh = files.join(same, ["folder", "file"], "left_anti").select("folder", "file")
-    parsed = parse_once(read_lines(fresh), reject_path)
+    parsed = parse_once(read_lines(fresh), reject_path, digests=True)
 
     place = [*LINE_KEY, "digest"]
-    kept = parsed.filter(F.col("status") == "ok").withColumn("digest", F.xxhash64("line")).select(*place)
+    kept = parsed.filter(F.col("status") == "ok").select(*place)
     unchanged = old_articles.join(same, ["folder", "file"], "left_semi").select(*place)
     now = number_kept(kept.unionByName(unchanged).withColumn("status", F.lit("ok")))
     now.select(*place, "article_id").write.parquet(f"{index}/articles")
@@ -103,7 +104,7 @@ def refresh_table(
     files = lines.groupBy("folder", "file").agg(F.max("file_modified").alias("modified"))
 
     def read_lines(places: DataFrame) -> DataFrame:
-        return lines.join(places, places.columns, "left_semi")
+        return lines.join(bounded_broadcast(places), places.columns, "left_semi")
 
     return refresh_shards(entries, files, read_lines, out, index, previous, reject_path)
 
@@ -128,9 +129,10 @@ def refreshed_articles(spark: SparkSession, out: str, report: DataFrame) -> Data
 
     Columns ``folder, article_id, previous_id, payload, rewritten``.
     """
-    shards = report.select("folder", "shard").distinct()
-    articles = prepared_articles(spark, out, shards).select("folder", "article_id", "payload")
-    # Spark cannot tell how large the payloads are: without the hint it may broadcast them.
-    return articles.join(report.hint("merge"), ["folder", "article_id"]).select(
-        "folder", "article_id", "previous_id", "payload", "rewritten"
+    # Joined with the headers, so that the payloads are read last and stay where they are read.
+    index = index_tar_members(list_shards_in(spark, out)).filter(F.col("kind") == "file")
+    wanted = index.join(report.withColumnRenamed("article_id", "member_idx").hint("merge"), ["shard", "member_idx"])
+    articles = read_indexed_members(wanted, keep=("folder", "previous_id", "rewritten"))
+    return articles.select(
+        "folder", F.col("member_idx").alias("article_id"), "previous_id", F.col("content").cast("string").alias("payload"), "rewritten"
     )
